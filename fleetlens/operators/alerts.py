@@ -17,10 +17,14 @@ TEMP_LIMIT = 90.0
 
 
 def is_anomalous(cpu_limit: float = CPU_LIMIT, temp_limit: float = TEMP_LIMIT) -> Column:
-    """True or false, never NULL."""
-    return F.coalesce(F.col("cpu_load") > F.lit(cpu_limit), F.lit(False)) | F.coalesce(
-        F.col("temp_c") > F.lit(temp_limit), F.lit(False)
-    )
+    """True for an anomalous reading; NULL or false otherwise.
+
+    SQL's three-valued OR already gives "a NULL gauge does not hide a breach
+    of the other" (NULL OR true is true), and filters and ``count_if`` treat
+    NULL as false. Kept this plain, the predicate is pushed into the Parquet
+    scan, where row-group statistics skip data that cannot breach.
+    """
+    return (F.col("cpu_load") > F.lit(cpu_limit)) | (F.col("temp_c") > F.lit(temp_limit))
 
 
 def anomalies(df: DataFrame, cpu_limit: float = CPU_LIMIT, temp_limit: float = TEMP_LIMIT) -> DataFrame:

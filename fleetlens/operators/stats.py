@@ -73,22 +73,22 @@ def approx_distinct_hosts_daily(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _nan_to_null(c):
-    return F.when(~F.isnan(c), c)
-
-
 def correlation_by_region(df: DataFrame) -> DataFrame:
-    """Pearson correlation of temp_c and cpu_load per region; NULL for a constant gauge."""
+    """Pearson correlation of temp_c and cpu_load per region; NULL for a constant gauge.
+
+    Built from population moments and guarded, because ``corr`` divides by
+    zero (an error under ANSI mode) when a gauge is constant.
+    """
     rows = with_region(df.filter(F.col("temp_c").isNotNull() & F.col("cpu_load").isNotNull()))
     agg = rows.groupBy("region").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr("temp_c", "cpu_load").alias("r"),
+        F.covar_pop("temp_c", "cpu_load").alias("c"),
         F.var_pop("temp_c").alias("vt"),
         F.var_pop("cpu_load").alias("vc"),
     )
     ok = (F.col("pairs") >= 2) & (F.col("vt") > 0) & (F.col("vc") > 0)
-    return agg.select("region", "pairs",
-                      F.when(ok, _nan_to_null(F.col("r"))).alias("correlation"))
+    r = F.col("c") / F.sqrt(F.col("vt") * F.col("vc"))
+    return agg.select("region", "pairs", F.when(ok, r).alias("correlation"))
 
 
 def linear_fit_by_region(df: DataFrame) -> DataFrame:
