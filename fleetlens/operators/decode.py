@@ -19,11 +19,18 @@ from fleetlens.schema import GAUGE_COLUMNS, canonical_select
 _OBJ = "_payload"
 
 
-def _decoded(time_expr: Column) -> list[Column]:
+def _decoded(time_expr: Column, extra: list[Column] | None = None) -> Column:
+    """The canonical fields of the parsed payload, as rows of a one-row generator.
+
+    Spark pushes a filter below a projection by inlining its expressions, which
+    would parse each line again per use. Filters on a generator's output stay
+    above it, so emitting the fields through ``inline`` parses every line once
+    however the result is filtered later.
+    """
     obj = F.col(_OBJ)
     cols = {"host_id": string_field(obj, "host_id"), "timestamp": time_expr}
     cols.update({g: number_field(obj, g) for g in GAUGE_COLUMNS})
-    return canonical_select(cols)
+    return F.inline(F.array(F.struct(*canonical_select(cols), *(extra or []))))
 
 
 def decode_lines(lines: DataFrame, value: str = "value", keep: Sequence[str] = ("seq",),
@@ -41,7 +48,7 @@ def decode_lines(lines: DataFrame, value: str = "value", keep: Sequence[str] = (
     parsed = lines.select(*passthrough, parse_object(F.col(value)).alias(_OBJ))
     time_expr = parse_local(string_field(F.col(_OBJ), "timestamp"), zone)
     extra = [F.col(_OBJ).isNull().alias(flag)] if flag else []
-    return parsed.select(*passthrough, *_decoded(time_expr), *extra)
+    return parsed.select(*passthrough, _decoded(time_expr, extra))
 
 
 def archive_time(obj: Column) -> Column:
@@ -61,4 +68,4 @@ def decode_archive(lines: DataFrame, line: str = "line", keep: Sequence[str] = (
     line that is not a JSON object gives six NULLs.
     """
     parsed = lines.filter(F.col(line) != "").select(*keep, parse_object(F.col(line)).alias(_OBJ))
-    return parsed.select(*keep, *_decoded(archive_time(F.col(_OBJ))))
+    return parsed.select(*keep, _decoded(archive_time(F.col(_OBJ))))

@@ -17,6 +17,7 @@ from fleetlens.sources.files import (
     read_feed,
     read_hot_table,
     read_live_table,
+    spread,
     table_path,
 )
 
@@ -47,8 +48,9 @@ def hot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live lines, spread over the cores when the table has too few splits."""
     use_utc(spark)
-    return read_live_table(spark, tables_dir)
+    return spread(read_live_table(spark, tables_dir))
 
 
 def decoded_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,4 +59,4 @@ def decoded_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_archive_table(spark, tables_dir)
+    return spread(read_archive_table(spark, tables_dir))

@@ -37,6 +37,21 @@ def read_feed(spark: SparkSession, spec: SourceSpec, path: str) -> DataFrame:
     return spark.read.format(spec.format).schema(spec.schema).options(**spec.options).load(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A table written as one large row group is read by one task, however
+    many cores are free; CPU-heavy work such as JSON decoding then runs on
+    one core. Only such under-split scans are redistributed (round-robin);
+    a scan that already has enough splits is returned unchanged, so large
+    inputs never pay for an extra shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 from fleetlens.schema import LIVE_LINES_DDL
 
 
-def _stream_path(spark: SparkSession, path: str) -> str:
-    """A file stream source needs a folder or a glob; a single file becomes a one-file glob."""
+def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
 def read_line_table(spark: SparkSession, path: str, schema: str = LIVE_LINES_DDL,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table of lines (seq, received_at, value) read as a stream, file by file."""
+    """A landed table of lines (seq, received_at, value) read as a stream, file by file.
+
+    A file stream source needs a folder or a glob, so a single file is read
+    through a one-file glob; its micro-batch is then spread over the cores,
+    since one file would otherwise be decoded by one task. A folder of many
+    files already yields one task per file split and is left as it is.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, path))
+    if _is_file(spark, path):
+        lines = reader.parquet(f"{path[:-1]}[{path[-1]}]")
+        return lines.repartition(spark.sparkContext.defaultParallelism)
+    return reader.parquet(path)
 
 
 def read_lines(spark: SparkSession, format: str = "text", **options: str) -> DataFrame:

@@ -88,6 +88,9 @@ def current_state_sink(root: str, keep: int = 2) -> Callable[[DataFrame, int], N
 def dedup_sink(root: str) -> Callable[[DataFrame, int], None]:
     """Keeps only the first delivery (smallest seq) of each line text.
 
+    Batches must arrive in seq order, as the stream delivers them; within a
+    batch the smallest seq per text wins.
+
     Texts already kept by earlier batches are found by a join on a SHA-256 of
     the text, which keeps the shuffled state small; the kept lines of each
     batch go to their own folder, replaced on retry.

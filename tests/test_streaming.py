@@ -36,8 +36,12 @@ def made_up_lines(n=240):
 
 
 def land(spark, path, lines, files=4):
+    """Lands the lines as ``files`` files in seq order, one after another, as a feed would."""
     df = spark.createDataFrame(lines, LIVE_LINES_DDL)
-    df.repartitionByRange(files, "seq").sortWithinPartitions("seq").write.parquet(path)
+    step = -(-len(lines) // files)
+    for k in range(files):
+        part = df.filter((F.col("seq") >= k * step) & (F.col("seq") < (k + 1) * step))
+        part.coalesce(1).write.mode("append").parquet(path)
     return df
 
 
