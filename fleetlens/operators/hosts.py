@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.order import newest_first_key
 from fleetlens.functions.region import region_of, with_region
-from fleetlens.functions.time import utc_date, utc_hour, whole_seconds_between
+from fleetlens.functions.time import utc_date, utc_hour
 from fleetlens.operators.alerts import is_anomalous
 from fleetlens.schema import CANONICAL_COLUMNS
 
@@ -64,12 +64,20 @@ def host_anomaly_counts(df: DataFrame) -> DataFrame:
 def silent_hosts(df: DataFrame, silence_seconds: int = 3600) -> DataFrame:
     """Hosts whose last reading is more than ``silence_seconds`` older than the fleet's newest.
 
-    The fleet's newest time is a scalar subquery over the per-host maxima, so
-    both read the same aggregated exchange and the table is scanned once.
+    The table is scanned once into per-host maxima (one row per host,
+    checkpointed); the fleet's newest time is read from those and the
+    silent hosts are selected from the same small table.
     """
-    last = df.groupBy("host_id").agg(F.max("timestamp").alias("last_seen"))
-    fleet_newest = last.select(F.max("last_seen")).scalar()
-    silent_us = F.unix_micros(fleet_newest) - F.unix_micros(F.col("last_seen"))
+    from fleetlens.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    last = df.groupBy("host_id").agg(F.max("timestamp").alias("last_seen")).checkpoint()
+    newest = last.agg(F.max(F.unix_micros("last_seen"))).first()[0]
+    if newest is None:
+        newest_col = F.lit(None).cast("bigint")
+    else:
+        newest_col = F.lit(int(newest))
+    silent_us = newest_col - F.unix_micros(F.col("last_seen"))
     return (
         last.filter(F.col("host_id").isNotNull() & F.col("last_seen").isNotNull())
         .filter(silent_us > F.lit(silence_seconds * 1_000_000))
@@ -77,7 +85,7 @@ def silent_hosts(df: DataFrame, silence_seconds: int = 3600) -> DataFrame:
             "host_id",
             region_of("host_id").alias("region"),
             "last_seen",
-            whole_seconds_between(fleet_newest, F.col("last_seen")).alias("silent_seconds"),
+            F.floor(silent_us / F.lit(1_000_000)).cast("bigint").alias("silent_seconds"),
         )
     )
 

@@ -76,7 +76,8 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
     """Appends canonical rows to the hot store, creating it if absent."""
     rows = df.select(*CANONICAL_COLUMNS)
     if store.is_jdbc:
-        (rows.repartition(store.write_partitions).write.format("jdbc")
+        # numPartitions caps concurrent connections by coalescing: no shuffle.
+        (rows.write.format("jdbc")
          .option("url", store.url).option("dbtable", store.table)
          .option("batchsize", str(store.batch_size))
          .option("numPartitions", str(store.write_partitions))
@@ -88,11 +89,38 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
     rows.write.mode("overwrite").parquet(folder)
 
 
+def _jdbc(spark: SparkSession, store: HotStore):
+    return spark.read.format("jdbc").option("url", store.url).options(**store.properties)
+
+
+def _time_bounds(spark: SparkSession, store: HotStore):
+    """MIN and MAX of the table's time, computed by the database; (None, None) if
+    the table is empty or the bounds cannot be represented client-side."""
+    quoted = '"timestamp"'
+    query = f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {store.table}"
+    try:
+        row = _jdbc(spark, store).option("query", query).load().first()
+    except (ValueError, OverflowError):
+        return None, None
+    values = {k.lower(): v for k, v in row.asDict().items()}
+    return values.get("lo"), values.get("hi")
+
+
 def read_hot(spark: SparkSession, store: HotStore, partitions: int = 8) -> DataFrame:
-    """The hot store's canonical rows, read in parallel."""
+    """The hot store's canonical rows, read in parallel.
+
+    A JDBC table is read in ``partitions`` ranges of ``timestamp``; its bounds
+    come from one aggregate query run by the database. Rows with a NULL time
+    fall in the first range.
+    """
     if store.is_jdbc:
-        reader = (spark.read.format("jdbc").option("url", store.url)
-                  .option("dbtable", store.table).options(**store.properties))
+        reader = _jdbc(spark, store).option("dbtable", store.table)
+        lo, hi = _time_bounds(spark, store)
+        if lo is not None and hi is not None and hi > lo:
+            reader = (reader.option("partitionColumn", "timestamp")
+                      .option("lowerBound", lo.isoformat(sep=" "))
+                      .option("upperBound", hi.isoformat(sep=" "))
+                      .option("numPartitions", str(partitions)))
         return reader.load().select(*CANONICAL_COLUMNS)
     if not path_exists(spark, store.path):
         return spark.createDataFrame([], CANONICAL_DDL)

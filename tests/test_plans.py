@@ -20,7 +20,8 @@ HISTORY = ["hourly_fleet_rollup", "host_latest_reading", "host_daily_health", "s
 def test_reports_use_no_python_and_a_distributed_top_k(spark, sf001, name):
     plan = plan_of(getattr(reports, name)(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
-    if not name.endswith(("hourly", "daily", "full_history")):
+    # The histogram reads its checkpointed compact table, not the top-k again.
+    if not name.endswith(("hourly", "daily", "full_history")) and name != "temp_histogram":
         assert "TakeOrderedAndProject" in plan
 
 
