@@ -35,7 +35,9 @@ INDIA = SourceSpec(
         "cpu_load": lambda: F.col("cpu_usage_percent"),
     },
     # A declared CSV schema binds by position; enforceSchema=false checks the header names.
-    options={"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE"},
+    # Host ids keep their spaces and tabs, so no whitespace is trimmed.
+    options={"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 )
 
 USA = SourceSpec(
