@@ -36,6 +36,10 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.reading_gaps(hot(spark, tables_dir))
 
 
+def host_energy_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence.host_energy_daily(hot(spark, tables_dir))
+
+
 def overheat_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sequence.overheat_episodes(hot(spark, tables_dir))
 
