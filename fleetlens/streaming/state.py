@@ -14,16 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.conform import canonical
-from fleetlens.operators.quality import first_deliveries
 from fleetlens.operators.snapshot import SNAPSHOT_ROWS, latest
 from fleetlens.schema import CANONICAL_DDL
-from fleetlens.sources.stores import (
-    list_children,
-    path_exists,
-    prune_versions,
-    read_version,
-    write_version,
-)
+from fleetlens.sources.stores import prune_versions, read_version, write_version
 
 
 def snapshot_sink(root: str, initial: DataFrame | None = None, n: int = SNAPSHOT_ROWS,
@@ -85,34 +78,42 @@ def current_state_sink(root: str, keep: int = 2) -> Callable[[DataFrame, int], N
     return run
 
 
-def dedup_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Keeps only the first delivery (smallest seq) of each line text.
+def first_delivery_state(lines: DataFrame) -> DataFrame:
+    """A streaming aggregate keyed by the SHA-256 of each line's text.
 
-    Batches must arrive in seq order, as the stream delivers them; within a
-    batch the smallest seq per text wins.
+    The state store keeps, per text, its first delivery (smallest seq) and the
+    times of the first and the latest micro-batch that carried it;
+    ``current_timestamp()`` is constant within a micro-batch and kept in the
+    offset log, so a retried batch sees the same value (batches are assumed
+    to start at distinct milliseconds). Run in update mode,
+    a batch emits only the texts it carried; those whose first batch is this
+    batch are first deliveries. The state grows with distinct texts, not
+    lines, and each batch touches only its own keys.
+    """
+    stamped = lines.select("seq", "received_at", "value",
+                           F.current_timestamp().alias("batch_time"))
+    return stamped.groupBy(F.sha2(F.col("value"), 256).alias("value_sha")).agg(
+        F.min_by(F.struct("seq", "received_at", "value"), F.col("seq")).alias("first"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
 
-    Texts already kept by earlier batches are found by a join on a SHA-256 of
-    the text, which keeps the shuffled state small; the kept lines of each
-    batch go to their own folder, replaced on retry.
+
+def dedup_sink(root: str) -> Callable[[DataFrame, int], None]:
+    """Writes the first deliveries found in each micro-batch of ``first_delivery_state``
+    to the batch's own folder, replaced on retry.
+
+    Batches must arrive in seq order, as the stream delivers them: a copy
+    arriving after its text was kept is dropped, however late it comes.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = first_deliveries(batch.select("seq", "received_at", "value")) \
-            .withColumn("value_sha", F.sha2(F.col("value"), 256))
-        earlier = [v for v in _batch_ids(spark, root) if v < batch_id]
-        if earlier:
-            seen = spark.read.parquet(*[f"{root}/batch={v}" for v in earlier]).select("value_sha")
-            firsts = firsts.join(seen, "value_sha", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        (batch.filter(F.col("first_batch") == F.col("last_batch"))
+         .select("first.seq", "first.received_at", "first.value")
+         .write.mode("overwrite").parquet(f"{root}/batch={batch_id}"))
 
     return run
 
 
-def _batch_ids(spark, root: str) -> list[int]:
-    return sorted(int(n.split("=")[1]) for n in list_children(spark, root)
-                  if n.startswith("batch=") and path_exists(spark, f"{root}/{n}/_SUCCESS"))
-
-
 def landing_sink(root: str, columns: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
     """Lands each batch's rows in its own folder, replaced on retry."""
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -102,9 +102,10 @@ def test_current_state_keeps_newest_per_host(spark, scratch):
 
 def test_dedup_keeps_first_delivery(spark, scratch):
     lines = land(spark, f"{scratch}/in", made_up_lines())
-    src = read_line_table(spark, f"{scratch}/in", max_files_per_trigger=1)
-    start(src, state.dedup_sink(f"{scratch}/kept"), f"{scratch}/cp",
-          {"availableNow": True}).awaitTermination()
+    src = state.first_delivery_state(read_line_table(spark, f"{scratch}/in", max_files_per_trigger=1))
+    (src.writeStream.outputMode("update").foreachBatch(state.dedup_sink(f"{scratch}/kept"))
+     .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
+     .awaitTermination())
     kept = spark.read.parquet(f"{scratch}/kept")
     first = lines.groupBy("value").agg(F.min("seq").alias("seq"))
     assert sorted(r.seq for r in kept.collect()) == sorted(r.seq for r in first.collect())
