@@ -11,9 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.payload import json_type, number_field, parse_object, string_field
+from fleetlens.functions.payload import (
+    integer_field,
+    json_type,
+    number_field,
+    parse_object,
+    string_field,
+)
 from fleetlens.functions.time import parse_epoch_millis, parse_iso_instant, parse_local
-from fleetlens.functions.payload import integer_field
 from fleetlens.schema import GAUGE_COLUMNS, canonical_select
 
 _OBJ = "_payload"

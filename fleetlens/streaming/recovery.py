@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.schema import CANONICAL_COLUMNS
 from fleetlens.sources.stores import HotStore
+from fleetlens.streaming.ingest import run_ingest
 from fleetlens.streaming.sinks import Sink, archive_sink, hot_sink
-from fleetlens.schema import CANONICAL_COLUMNS
 
 DEFAULT_FAILURES: tuple[tuple[int, str], ...] = ((1, "archive"), (3, "hot"))
 
@@ -38,8 +39,6 @@ def recovery_drill(spark: SparkSession, source: str, root: str, run_id: str,
                    failures: Sequence[tuple[int, str]] = DEFAULT_FAILURES,
                    max_files_per_trigger: int = 1) -> list[str]:
     """Runs the ingest through the planned failures and restarts; returns what happened."""
-    from fleetlens.plans.streams import run_ingest
-
     events = []
     for batch_id, failing in failures:
         hot = hot_sink(HotStore(path=f"{root}/hot_store"), run_id)

@@ -2,12 +2,11 @@
 
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.decode import decode_lines
 from fleetlens.operators.snapshot import latest
-from fleetlens.plans.streams import ingest_result, run_ingest
+from fleetlens.streaming.ingest import ingest_result, run_ingest
 from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL, LIVE_LINES_DDL
 from fleetlens.sources.stores import HotStore, read_hot, read_version
 from fleetlens.streaming import state
