@@ -112,11 +112,3 @@ def dedup_sink(root: str) -> Callable[[DataFrame, int], None]:
          .write.mode("overwrite").parquet(f"{root}/batch={batch_id}"))
 
     return run
-
-
-def landing_sink(root: str, columns: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
-    """Lands each batch's rows in its own folder, replaced on retry."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*columns).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-    return run
-
