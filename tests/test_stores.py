@@ -95,3 +95,19 @@ def test_partitioned_rewrite_prunes_dates(spark, scratch):
     assert "PartitionFilters" in plan
     assert picked.count() == 4
     assert back.filter(F.col("event_date").isNull()).count() == 2
+
+
+def test_latest_from_dated_reads_only_the_newest_dates(spark, scratch):
+    from fleetlens.functions.time import utc_date
+    from fleetlens.operators.snapshot import latest, latest_from_dated
+
+    rows = [(f"h{i % 5}", utc(2025, 6, 1 + i % 9, i % 24), float(i % 7), None, None, None)
+            for i in range(300)] + [("x", None, 1.0, None, None, None)] * 3
+    df = canonical_df(spark, rows).withColumn("event_date", utc_date("timestamp"))
+    df.write.partitionBy("event_date").parquet(f"{scratch}/dated")
+    table = spark.read.parquet(f"{scratch}/dated")
+    for n in (10, 40, 299, 303, 1000):
+        got = latest_from_dated(table, n)
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in latest(table, n).collect()]
+    plan = latest_from_dated(table, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
