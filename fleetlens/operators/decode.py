@@ -74,3 +74,13 @@ def decode_archive(lines: DataFrame, line: str = "line", keep: Sequence[str] = (
     """
     parsed = lines.filter(F.col(line) != "").select(*keep, parse_object(F.col(line)).alias(_OBJ))
     return parsed.select(*keep, _decoded(archive_time(F.col(_OBJ))))
+
+
+def encode_lines(df: DataFrame, columns: Sequence[str] | None = None,
+                 value: str = "value") -> DataFrame:
+    """Rows as JSON-object lines in one ``value`` column, NULL fields left out and
+    times as ISO-8601 instants in UTC; ``decode_archive`` reads them back."""
+    cols = list(columns or df.columns)
+    opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+            "ignoreNullFields": "true"}
+    return df.select(F.to_json(F.struct(*cols), opts).alias(value))

@@ -15,7 +15,7 @@ def canonical_df(spark, rows):
     return spark.createDataFrame(rows, CANONICAL_DDL)
 
 
-# The golden fixture: two readings per site and two live readings, conformed.
+# Made up for the tests: two conformed readings per site and two live readings.
 GOLDEN = [
     ("IND-SRV-0", utc(2024, 1, 1, 12, 0, 0), 85.0, 95.0, None, None),
     ("IND-SRV-1", utc(2024, 1, 1, 11, 59, 0), 35.0, 90.0, None, None),

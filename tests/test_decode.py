@@ -58,3 +58,17 @@ def test_archive_lines_of_both_formats(spark):
     assert tuple(out[0]) == ("batch_run_1", "DE-HPC-1", 1748737200_000_000, 84.9, None, None, 427.0)
     assert tuple(out[1]) == ("stream_run_1", "IND-SRV-5", 1751326669_000_000, 55.0, None, 0.0, 0.0)
     assert tuple(out[2]) == ("stream_run_1", None, None, None, None, None, None)
+
+
+def test_encoded_lines_replay_to_the_same_rows(spark):
+    from collections import Counter
+
+    from fleetlens.operators.decode import encode_lines
+    from fleetlens.schema import CANONICAL_COLUMNS
+    from tests.rows import GOLDEN, canonical_df
+
+    rows = canonical_df(spark, GOLDEN + [(None, None, None, None, None, None)])
+    lines = encode_lines(rows, CANONICAL_COLUMNS).select(F.lit("r").alias("run_id"),
+                                                         F.col("value").alias("line"))
+    back = decode_archive(lines).select(*CANONICAL_COLUMNS)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))

@@ -5,6 +5,9 @@ from fleetlens.operators import alerts, charts, kpis, snapshot
 from tests.rows import GOLDEN, canonical_df, utc
 
 
+# Rows in these tests are made up for the tests.
+
+
 @pytest.fixture()
 def golden(spark):
     return canonical_df(spark, GOLDEN)

@@ -10,6 +10,7 @@ from tests.rows import canonical_df, utc
 
 
 def make_rows(seed=3, n=600):
+    """Made-up readings with one busy host, NULL times and temperatures, and repeats."""
     rnd = random.Random(seed)
     base = utc(2025, 6, 1)
     rows = []

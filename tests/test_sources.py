@@ -8,6 +8,7 @@ from fleetlens.operators.decode import decode_lines
 from fleetlens.sources.files import read_csv, read_feed, read_json
 from fleetlens.streaming.sources import read_lines
 
+# Made-up raw feed rows.
 INDIA_ROWS = [("IND-SRV-0", "2024-01-01 17:30:00", 85, 95), ("IND-SRV-1\t", "", None, 90)]
 USA_ROWS = [("us-cloud-0", "2024-01-01T12:00:00Z", 100, 0.29, 12.05),
             ("us-cloud-1", "n/a", 185, None, 11.8)]

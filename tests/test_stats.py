@@ -20,6 +20,7 @@ def region(h):
 
 @pytest.fixture(scope="module")
 def rows():
+    """Made-up readings: one busy host, a NULL host, a few impossible temperatures."""
     rnd = random.Random(1)
     hosts = ["IND-SRV-7"] * 5 + ["us-cloud-1", "DE-HPC-2", "edge-gw-1", None]
     out = []

@@ -16,6 +16,7 @@ from fleetlens.sources.stores import (
 )
 from tests.rows import canonical_df, utc
 
+# Made-up rows with odd hosts, NULLs and a repeat.
 ODD = [
     ("IND-SRV-7\t", utc(2025, 6, 1, 0, 0, 0, 123456), 85.0, None, None, None),
     (" DE-HPC-ß8 ", utc(2025, 6, 1), -273.2, None, None, 0.0),
