@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from pathlib import Path
 
@@ -57,8 +58,36 @@ def sql_rows(con, sql: str, columns: list[str]) -> list[tuple]:
                   else rel.arrow().select(columns))
 
 
-def diff(spark_df, con, sql: str, digits: int = 6) -> tuple[Counter, Counter]:
-    """(rows only Spark returned, rows only the SQL returned)."""
-    a = as_multiset(spark_rows(spark_df), digits)
-    b = as_multiset(sql_rows(con, sql, spark_df.columns), digits)
-    return a - b, b - a
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=tol, abs_tol=tol)
+    return x == y
+
+
+def _pair_off(a: Counter, b: Counter, tol: float) -> tuple[Counter, Counter]:
+    """Removes pairs of left-over rows that agree within ``tol`` in every float."""
+    left, right = list(a.elements()), list(b.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(x, y, tol) for x, y in zip(row, other)):
+                del right[i]
+                break
+        else:
+            unmatched.append(row)
+    return Counter(unmatched), Counter(right)
+
+
+def diff(spark_df, con, sql: str, digits: int = 6, tol: float = 1e-9) -> tuple[Counter, Counter]:
+    """(rows only Spark returned, rows only the SQL returned).
+
+    Rows are compared as multisets with floats rounded to ``digits``; rows
+    left over on both sides (a value on a rounding edge) are then paired if
+    every float agrees within a relative ``tol``.
+    """
+    a = as_multiset(spark_rows(spark_df), 12)
+    b = as_multiset(sql_rows(con, sql, spark_df.columns), 12)
+    only_a, only_b = a - b, b - a
+    if only_a and only_b:
+        only_a, only_b = _pair_off(only_a, only_b, tol)
+    return only_a, only_b
