@@ -78,3 +78,7 @@ def temp_cpu_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sigma_clipped_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.sigma_clipped_baseline(hot(spark, tables_dir))
+
+
+def hosts_hotter_than_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.hosts_hotter_than_load(hot(spark, tables_dir))
