@@ -108,3 +108,34 @@ def test_dedup_keeps_first_delivery(spark, scratch):
     kept = spark.read.parquet(f"{scratch}/kept")
     first = lines.groupBy("value").agg(F.min("seq").alias("seq"))
     assert sorted(r.seq for r in kept.collect()) == sorted(r.seq for r in first.collect())
+
+
+def test_continue_mode_keeps_the_other_sink_and_the_query(spark, scratch):
+    from fleetlens.streaming.sinks import archive_sink, fan_out
+
+    lines = land(spark, f"{scratch}/in", made_up_lines(), files=3)
+
+    def broken(df, batch_id):
+        raise RuntimeError("store unavailable")
+
+    sinks = {"hot": broken, "archive": archive_sink(f"{scratch}/archive", "r3",
+                                                    ("seq",) + CANONICAL_COLUMNS)}
+    src = decode_lines(read_line_table(spark, f"{scratch}/in", max_files_per_trigger=1))
+    q = start(src, fan_out(sinks, on_error="continue"), f"{scratch}/cp", {"availableNow": True})
+    q.awaitTermination()
+    assert q.exception() is None
+    assert ingest_result(spark, scratch, "r3").count() == lines.count()
+
+
+def test_archive_replays_as_a_stream(spark, scratch):
+    from fleetlens.sources.stores import read_archive, write_archive
+    from tests.rows import GOLDEN, canonical_df
+
+    write_archive(canonical_df(spark, GOLDEN), f"{scratch}/archive", "a", kind="batch")
+    write_archive(canonical_df(spark, GOLDEN[:3]), f"{scratch}/archive", "b", kind="batch")
+    replay = read_archive(spark, f"{scratch}/archive", streaming=True)
+    q = (replay.writeStream.format("memory").queryName("replayed_archive")
+         .option("checkpointLocation", f"{scratch}/cp2").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("replayed_archive").count() == len(GOLDEN) + 3
+    assert spark.table("replayed_archive").columns == list(CANONICAL_COLUMNS)
