@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.labels import one_decimal
+from fleetlens.functions.region import region_of
 from fleetlens.functions.order import newest_first_key
 from fleetlens.functions.units import watts_to_kw
 
@@ -45,3 +46,23 @@ def kpi_labels(kpi_row: DataFrame) -> DataFrame:
         one_decimal("temp_delta").alias("temp_delta_label"),
         one_decimal("cpu_delta").alias("cpu_delta_label"),
     )
+
+
+def power_draw_by_region(df: DataFrame) -> DataFrame:
+    """Present power draw per region: each host's newest power reading, summed.
+
+    A host's newest reading is the one with the latest time among its rows
+    with a power value (ties: the highest reading, so repeats do not matter).
+    Unlike ``kpis().total_power_kw`` this is a draw in kW, not a sum of
+    readings over time. Both steps are mergeable aggregates.
+    """
+    rows = df.filter(F.col("host_id").isNotNull() & F.col("timestamp").isNotNull()
+                     & F.col("power_watts").isNotNull())
+    newest = rows.groupBy("host_id").agg(
+        F.max_by(F.struct("timestamp", "power_watts"),
+                 F.struct("timestamp", "power_watts")).alias("_n"))
+    return newest.groupBy(region_of("host_id").alias("region")).agg(
+        F.count(F.lit(1)).alias("hosts"),
+        watts_to_kw(F.sum("_n.power_watts")).alias("draw_kw"),
+        F.max("_n.timestamp").alias("as_of"),
+    )

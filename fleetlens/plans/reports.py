@@ -79,3 +79,7 @@ def temp_histogram_width5(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_by_region_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.volume_by_region_daily(hot(spark, tables_dir))
+
+
+def fleet_power_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.power_draw_by_region(hot(spark, tables_dir))
