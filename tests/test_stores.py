@@ -112,3 +112,29 @@ def test_latest_from_dated_reads_only_the_newest_dates(spark, scratch):
         assert [tuple(r) for r in got.collect()] == [tuple(r) for r in latest(table, n).collect()]
     plan = latest_from_dated(table, 10)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_batch_load_tries_both_sinks_then_fails(spark, scratch):
+    import pytest
+
+    from fleetlens.plans.jobs import SinkErrors, load_batch
+
+    blocker = f"{scratch}/archive"
+    with open(blocker, "w") as f:
+        f.write("a file where the archive folder should be")
+    store = HotStore(path=f"{scratch}/hot")
+    with pytest.raises(SinkErrors) as err:
+        load_batch(canonical_df(spark, ODD), blocker, store, "2025-06-01_00-00-00")
+    assert set(err.value.errors) == {"archive"}
+    assert read_hot(spark, store).count() == len(ODD)
+
+
+def test_batch_load_counts_rows_and_rerun_replaces_its_run(spark, scratch):
+    from fleetlens.plans.jobs import load_batch
+
+    store = HotStore(path=f"{scratch}/hot")
+    for _ in range(2):
+        n = load_batch(canonical_df(spark, ODD), f"{scratch}/archive", store, "r")
+        assert n == len(ODD)
+    assert read_hot(spark, store).count() == len(ODD)
+    assert read_archive(spark, f"{scratch}/archive", "r", kind="batch").count() == len(ODD)
