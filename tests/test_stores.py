@@ -117,7 +117,7 @@ def test_latest_from_dated_reads_only_the_newest_dates(spark, scratch):
 def test_batch_load_tries_both_sinks_then_fails(spark, scratch):
     import pytest
 
-    from fleetlens.plans.jobs import SinkErrors, load_batch
+    from fleetlens.sources.stores import SinkErrors, load_batch
 
     blocker = f"{scratch}/archive"
     with open(blocker, "w") as f:
@@ -130,7 +130,7 @@ def test_batch_load_tries_both_sinks_then_fails(spark, scratch):
 
 
 def test_batch_load_counts_rows_and_rerun_replaces_its_run(spark, scratch):
-    from fleetlens.plans.jobs import load_batch
+    from fleetlens.sources.stores import load_batch
 
     store = HotStore(path=f"{scratch}/hot")
     for _ in range(2):
