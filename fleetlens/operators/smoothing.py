@@ -10,7 +10,8 @@ recurrence is sequential, so it cannot be a window aggregate. Instead:
    batches) and runs the recurrence per host segment, assuming the segment's
    first temperature as its carry-in.
 3. A per-(partition, host) summary, at most one row per task per host, is
-   combined in partition order to get each segment's true carry-in.
+   folded in partition order (a higher-order ``aggregate``, on the JVM) to
+   get each segment's true carry-in.
 4. Each row is corrected by (1 - alpha)^k times the carry error. The first
    segment of a host needs no correction, so most results are the plain
    sequential recurrence bit for bit.
@@ -33,7 +34,6 @@ _SCAN_SCHEMA = (
     "pid int, host_id string, timestamp timestamp, temp_c double, k long, "
     "e_prev double, seg_assumed double, seg_end double, seg_n long"
 )
-_CARRY_SCHEMA = "pid int, host_id string, carry double"
 
 
 def _scan(alpha: float):
@@ -83,23 +83,27 @@ def _scan(alpha: float):
     return run
 
 
-def _carries(alpha: float):
+def _carries(segments: DataFrame, alpha: float) -> DataFrame:
+    """Each (task, host) segment's true carry-in, in task order per host.
+
+    A host's segment list has at most one entry per task, so it is gathered
+    per host and folded with a higher-order ``aggregate``: the carry into the
+    next segment is the segment's assumed end plus its decayed carry error.
+    """
     decay = 1.0 - alpha
+    seg = F.struct("pid", "seg_assumed", "seg_end", "seg_n")
+    ordered = segments.groupBy("host_id").agg(F.array_sort(F.collect_list(seg)).alias("_segs"))
+    start = F.struct(F.lit(None).cast("double").alias("c"),
+                     F.array().cast("array<struct<pid:int,carry:double>>").alias("out"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pid")
-        carries = []
-        carry = None
-        for row in pdf.itertuples(index=False):
-            if carry is None:
-                carry = row.seg_assumed
-            carries.append(carry)
-            # The true value after this segment: its assumed end plus the decayed carry error.
-            carry = row.seg_end + decay ** row.seg_n * (carry - row.seg_assumed)
-        return pd.DataFrame({"pid": pdf["pid"].to_numpy(), "host_id": pdf["host_id"].to_numpy(),
-                             "carry": carries})
+    def step(acc, x):
+        c_in = F.coalesce(acc["c"], x["seg_assumed"])
+        nxt = x["seg_end"] + F.pow(F.lit(decay), x["seg_n"]) * (c_in - x["seg_assumed"])
+        return F.struct(nxt.alias("c"), F.array_append(
+            acc["out"], F.struct(x["pid"].alias("pid"), c_in.alias("carry"))).alias("out"))
 
-    return run
+    folded = ordered.select("host_id", F.aggregate("_segs", start, step)["out"].alias("_c"))
+    return folded.select("host_id", F.inline("_c"))
 
 
 def ewma_baselines(df: DataFrame, alpha: float = 0.2, partitions: int | None = None) -> DataFrame:
@@ -124,7 +128,7 @@ def ewma_baselines(df: DataFrame, alpha: float = 0.2, partitions: int | None = N
         F.first("seg_end").alias("seg_end"),
         F.first("seg_n").alias("seg_n"),
     )
-    carries = segments.groupBy("host_id").applyInPandas(_carries(alpha), _CARRY_SCHEMA)
+    carries = _carries(segments, alpha)
     first_pid = segments.groupBy("host_id").agg(F.min("pid").alias("first_pid"))
     decay = 1.0 - alpha
     joined = scanned.join(carries, ["pid", "host_id"]).join(first_pid, "host_id")
