@@ -13,12 +13,13 @@ still exists.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL
+from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL, GAUGE_COLUMNS
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -36,12 +37,27 @@ class HotStore:
     properties: dict[str, str] = field(default_factory=dict)
     write_partitions: int = 8
     batch_size: int = 10_000
+    # How the database sorts a string column, e.g. a cast when strings are stored as CLOB.
+    string_sort: str = '"{c}"'
 
     @property
     def is_jdbc(self) -> bool:
         return self.url is not None
 
 
+def derby_store(name: str | None = None) -> HotStore:
+    """A hot store in an embedded, in-memory Derby database of this JVM."""
+    db = name or f"fleetlens_{uuid.uuid4().hex[:12]}"
+    return HotStore(
+        url=f"jdbc:derby:memory:{db};create=true",
+        table="SERVER_METRICS",
+        properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+                    "pushDownPredicate": "false"},
+        # Strings land as CLOB, which Derby cannot sort; its VARCHAR sorts by code point.
+        string_sort='CAST("{c}" AS VARCHAR(32672))',
+    )
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -128,6 +144,21 @@ def read_hot(spark: SparkSession, store: HotStore, partitions: int = 8) -> DataF
             .parquet(store.path).select(*CANONICAL_COLUMNS))
 
 
+def latest_from_jdbc(spark: SparkSession, store: HotStore, n: int = 2000) -> DataFrame:
+    """The newest ``n`` rows of a JDBC hot store, sorted and cut by the database.
+
+    The newest-first order (time descending, then host and gauges ascending,
+    NULLs last) and the row limit run in the database through the ``query``
+    option, so only ``n`` rows travel to Spark. Databases compare strings by
+    their own collation; for the code-point order use a binary collation.
+    """
+    cols = ", ".join(f'"{c}"' for c in CANONICAL_COLUMNS)
+    keys = [store.string_sort.format(c="host_id")] + [f'"{c}"' for c in GAUGE_COLUMNS]
+    order = ", ".join(['"timestamp" DESC NULLS LAST'] + [f"{k} ASC NULLS LAST" for k in keys])
+    query = f"SELECT {cols} FROM {store.table} ORDER BY {order} FETCH FIRST {int(n)} ROWS ONLY"
+    return _jdbc(spark, store).option("query", query).load().select(*CANONICAL_COLUMNS)
+
+
 def archive_folder(root: str, kind: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{kind}_run_{run_id}"
 

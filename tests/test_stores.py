@@ -1,10 +1,10 @@
 from pyspark.sql import functions as F
 
 from fleetlens.operators.reconcile import merge_new_rows
-from fleetlens.plans.jobs import derby_store
 from fleetlens.schema import CANONICAL_COLUMNS
 from fleetlens.sources.stores import (
     HotStore,
+    derby_store,
     prune_versions,
     read_archive,
     read_hot,
@@ -138,3 +138,16 @@ def test_batch_load_counts_rows_and_rerun_replaces_its_run(spark, scratch):
         assert n == len(ODD)
     assert read_hot(spark, store).count() == len(ODD)
     assert read_archive(spark, f"{scratch}/archive", "r", kind="batch").count() == len(ODD)
+
+
+def test_latest_pushed_into_the_database(spark):
+    from fleetlens.operators.snapshot import latest
+    from fleetlens.sources.stores import latest_from_jdbc
+
+    rows = ODD[:2] + ODD[3:] + [(f"h{i}", utc(2025, 6, 1, i), float(i), None, None, None)
+                                for i in range(12)]
+    store = derby_store()
+    write_hot(canonical_df(spark, rows), store)
+    for n in (1, 5, 40):
+        got = [tuple(r) for r in latest_from_jdbc(spark, store, n).collect()]
+        assert got == [tuple(r) for r in latest(canonical_df(spark, rows), n).collect()]
