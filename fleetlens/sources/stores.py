@@ -159,6 +159,22 @@ def latest_from_jdbc(spark: SparkSession, store: HotStore, n: int = 2000) -> Dat
     return _jdbc(spark, store).option("query", query).load().select(*CANONICAL_COLUMNS)
 
 
+def read_dated(spark: SparkSession, path: str, start: str | None = None,
+               end: str | None = None) -> DataFrame:
+    """Rows of a hot store partitioned by ``event_date``, for UTC dates in [start, end).
+
+    The bounds filter the partition column, so only the matching date folders
+    are listed and read (``PartitionFilters`` in the plan). Dates are
+    ``yyyy-MM-dd`` text; either bound may be left open.
+    """
+    df = spark.read.schema(CANONICAL_DDL + ", event_date date").parquet(path)
+    if start is not None:
+        df = df.filter(F.col("event_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        df = df.filter(F.col("event_date") < F.lit(end).cast("date"))
+    return df
+
+
 def archive_folder(root: str, kind: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{kind}_run_{run_id}"
 

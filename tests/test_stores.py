@@ -151,3 +151,20 @@ def test_latest_pushed_into_the_database(spark):
     for n in (1, 5, 40):
         got = [tuple(r) for r in latest_from_jdbc(spark, store, n).collect()]
         assert got == [tuple(r) for r in latest(canonical_df(spark, rows), n).collect()]
+
+
+def test_date_range_reads_of_the_dated_rewrite(spark, data_root):
+    from fleetlens.plans.jobs import hot_store_by_event_date
+    from fleetlens.session import job_dir
+    from fleetlens.sources.stores import read_dated
+
+    d = f"{data_root}/odd"
+    hot_store_by_event_date(spark, d)
+    path = job_dir(spark, "hot_store_by_event_date", "table")
+    picked = read_dated(spark, path, "2025-06-10", "2025-06-12")
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan
+    hot = spark.read.parquet(f"{d}/hot_metrics.parquet")
+    lo, hi = 1749513600_000_000, 1749686400_000_000
+    expect = hot.filter((F.unix_micros("timestamp") >= lo) & (F.unix_micros("timestamp") < hi))
+    assert multiset(picked) == multiset(expect)
