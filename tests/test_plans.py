@@ -43,3 +43,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_filter_reaches_the_scan(spark, sf001):
     plan = plan_of(reports.anomaly_details_full_history(spark, sf001))
     assert "PushedFilters: [Or(" in plan
+
+
+@pytest.mark.parametrize("name", ["late_live_lines", "quarantine_bad_lines", "heavy_hitter_hosts"])
+def test_filters_on_decoded_lines_do_not_parse_again(spark, sf001, name):
+    from fleetlens.plans import feeds, jobs
+
+    fn = getattr(feeds, name, None) or getattr(jobs, name)
+    df = fn(spark, sf001)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("parse_json" in f.lower() or "parsejson" in f.lower() for f in filters)
