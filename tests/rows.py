@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
+import pytest
+
 from fleetlens.schema import CANONICAL_DDL
 
 
@@ -26,3 +29,11 @@ GOLDEN = [
     ("DE-HPC-150", utc(2024, 1, 1, 12, 0, 1), 95.0, 5.0, 0.0, 650.5),
     ("IND-SRV-0", utc(2024, 1, 1, 12, 0, 0), 90.0, 99.0, 0.0, 0.0),
 ]
+
+
+def tables_in(data_root: str, name: str) -> str:
+    """The folder of one table set, skipping the test when it is not there."""
+    path = f"{data_root}/{name}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return path

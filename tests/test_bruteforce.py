@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+
 from fleetlens.functions.region import DEFAULT_RULES
 from fleetlens.plans import feeds, history, reports
+from tests.rows import tables_in
 
 
 def region(h):
@@ -23,7 +25,7 @@ def region(h):
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables(request, data_root):
-    return f"{data_root}/{request.param}"
+    return tables_in(data_root, request.param)
 
 
 def hot_rows(d):

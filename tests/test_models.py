@@ -2,15 +2,17 @@
 lateness counts and the dashboard refresh."""
 
 import pytest
+
 from pyspark.sql import functions as F
 
 from fleetlens.plans import dashboard, feeds, insights, reports
 from fleetlens.plans.inputs import hot
+from tests.rows import tables_in
 
 
 @pytest.fixture(scope="module")
 def d(data_root):
-    return f"{data_root}/odd"
+    return tables_in(data_root, "odd")
 
 
 def test_clusters_cover_every_profiled_host_once(spark, d):

@@ -14,7 +14,7 @@ from fleetlens.sources.stores import (
     write_hot,
     write_version,
 )
-from tests.rows import canonical_df, utc
+from tests.rows import canonical_df, tables_in, utc
 
 # Made-up rows with odd hosts, NULLs and a repeat.
 ODD = [
@@ -117,6 +117,7 @@ def test_latest_from_dated_reads_only_the_newest_dates(spark, scratch):
 def test_batch_load_tries_both_sinks_then_fails(spark, scratch):
     import pytest
 
+
     from fleetlens.sources.stores import SinkErrors, load_batch
 
     blocker = f"{scratch}/archive"
@@ -158,7 +159,7 @@ def test_date_range_reads_of_the_dated_rewrite(spark, data_root):
     from fleetlens.session import job_dir
     from fleetlens.sources.stores import read_dated
 
-    d = f"{data_root}/odd"
+    d = tables_in(data_root, "odd")
     hot_store_by_event_date(spark, d)
     path = job_dir(spark, "hot_store_by_event_date", "table")
     picked = read_dated(spark, path, "2025-06-10", "2025-06-12")
