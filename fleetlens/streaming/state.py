@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.conform import canonical
+from fleetlens.operators.decode import decode_lines
 from fleetlens.operators.snapshot import SNAPSHOT_ROWS, latest
 from fleetlens.schema import CANONICAL_DDL
 from fleetlens.sources.stores import prune_versions, read_version, write_version
+from fleetlens.streaming.sinks import start
 
 
 def snapshot_sink(root: str, initial: DataFrame | None = None, n: int = SNAPSHOT_ROWS,
@@ -39,6 +41,21 @@ def snapshot_sink(root: str, initial: DataFrame | None = None, n: int = SNAPSHOT
     return run
 
 
+def start_snapshot(lines: DataFrame, root: str, seed: DataFrame | None = None,
+                   n: int = SNAPSHOT_ROWS, trigger: dict | None = None):
+    """Starts a query keeping ``<root>/versions`` at the newest ``n`` readings.
+
+    ``lines`` is a stream of raw lines (with ``seq``); ``seed`` (for example the
+    hot store) starts the snapshot. ``trigger`` paces it, for instance
+    ``{"processingTime": "10 seconds"}``; by default it drains what is
+    available and stops. Readers take the newest complete version.
+    """
+    if seed is not None:
+        seed_snapshot(seed, f"{root}/versions", n)
+    return start(decode_lines(lines), snapshot_sink(f"{root}/versions", n=n),
+                 f"{root}/checkpoint", trigger or {"availableNow": True})
+
+
 def seed_snapshot(initial: DataFrame, root: str, n: int = SNAPSHOT_ROWS) -> None:
     """Writes the starting snapshot as version -1 unless a version exists already."""
     if read_version(initial.sparkSession, root) is None:

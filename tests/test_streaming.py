@@ -139,3 +139,17 @@ def test_archive_replays_as_a_stream(spark, scratch):
     q.awaitTermination()
     assert spark.table("replayed_archive").count() == len(GOLDEN) + 3
     assert spark.table("replayed_archive").columns == list(CANONICAL_COLUMNS)
+
+
+def test_snapshot_paced_by_processing_time(spark, scratch):
+    lines = land(spark, f"{scratch}/in", made_up_lines())
+    src = read_line_table(spark, f"{scratch}/in", max_files_per_trigger=1)
+    q = state.start_snapshot(src, f"{scratch}/snap", n=30, trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = [tuple(r) for r in read_version(spark, f"{scratch}/snap/versions",
+                                          schema=CANONICAL_DDL).collect()]
+    exp = [tuple(r) for r in latest(decode_lines(lines).select(*CANONICAL_COLUMNS), 30).collect()]
+    assert sorted(got, key=str) == sorted(exp, key=str)
