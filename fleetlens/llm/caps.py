@@ -14,7 +14,7 @@ caps, and with it the share of links found, stays the same at every size.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import new_dir, stored
 from fleetlens.llm.components import components
-from fleetlens.llm.rooms import in_rooms, large_rooms, least_linked, matrix, small_pairs
+from fleetlens.llm.rooms import in_rooms, large_rooms, links, matrix, small_pairs, spread
 
 #: Vectors that are compared in one task at a time.
 BLOCK = 2048
@@ -77,7 +77,7 @@ def list_caps(unit: np.ndarray, height: float, codes: tuple[np.ndarray, np.ndarr
     return row[k], (i[k] * right.shape[1] + j).astype(np.int32)
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.9, shared: float = 12.0) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.9, shared: float = 30.0) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``.
 
     Two vectors are linked if their cosine, in double precision, is at least
@@ -93,9 +93,12 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, shared: float = 12.
     ids = ids.withColumn("id", F.when(F.col("v").isNotNull(), F.xxhash64("v")))
     classes = ids.filter("id is not null").groupBy("id").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies"), F.first("v").alias("v"))
     classes = stored(classes, new_dir(vectors.sparkSession, "vectors"))
-    links = stored(_links(classes, cosine, shared), new_dir(vectors.sparkSession, "vector-links"))
-    near = links.groupBy("id").agg(F.sum("n").alias("near"))
-    found = components(links.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component_id", "group")
+    found = components(_neighbours(classes, cosine, shared)).withColumnRenamed("component_id", "group")
+    found = stored(found, new_dir(vectors.sparkSession, "vector-groups"))
+    # All links lie within a group; now each pair in it is counted once.
+    sizes = found.groupBy("group").agg(F.count("*").alias("size"))
+    members = found.join(sizes, "group").join(classes.select("id", F.size("v").alias("dim")), "id")
+    near = _meet(members, classes, "group", lambda v, table, starts: _count(v, table, starts, cosine), "id long, n long").groupBy("id").agg(F.sum("n").alias("near"))
     known = classes.select("id", "least", "copies").join(near, "id", "left").join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
     least = known.groupBy("group").agg(F.min("least").alias("component_id"))
     known = known.join(least, "group").select("id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), "component_id")
@@ -104,15 +107,14 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, shared: float = 12.
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
-def _links(classes: DataFrame, cosine: float, shared: float) -> DataFrame:
-    """``id, n, root``: linked copies that an id meets first in some cap, and the least id it is joined with there."""
-    n = classes.count()
-    height, code = plan(n, cosine, shared)
+def _neighbours(classes: DataFrame, cosine: float, shared: float) -> DataFrame:
+    """``a, b``: links that join the vectors of each cap as all its links would."""
+    height, code = plan(classes.count(), cosine, shared)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, tuple] = {}
         for batch in batches:
-            table = pd.DataFrame({"id": batch.column("id").to_numpy(), "copies": batch.column("copies").to_numpy(), "v": batch.column("v").to_pylist()})
+            table = pd.DataFrame({"id": batch.column("id").to_numpy(), "v": batch.column("v").to_pylist()})
             for dim, group in table.groupby(table.v.map(len)):
                 if dim not in codes:
                     codes[dim] = _codes(dim, code, dim)
@@ -120,67 +122,69 @@ def _links(classes: DataFrame, cosine: float, shared: float) -> DataFrame:
                     part = group.iloc[at : at + 256]
                     row, cap = list_caps(unit(np.array(part.v.tolist())), height, codes[dim])
                     caps = np.split(cap, np.searchsorted(row, np.arange(1, len(part))))
-                    yield pa.record_batch([pa.array(part.id.to_numpy()), pa.array(part.copies.to_numpy()), pa.array(np.full(len(part), dim)), pa.array(caps, pa.list_(pa.int32())), pa.array(part.v.tolist(), batch.schema.field("v").type)], names=["id", "copies", "dim", "caps", "v"])
+                    yield pa.record_batch([pa.array(part.id.to_numpy()), pa.array(np.full(len(part), dim, np.int32)), pa.array(caps, pa.list_(pa.int32()))], names=["id", "dim", "caps"])
 
-    entered = classes.select("id", "copies", "v").mapInArrow(enter, f"id long, copies long, dim long, caps array<int>, v {classes.schema['v'].dataType.simpleString()}")
+    entered = classes.select("id", "v").mapInArrow(enter, "id long, dim int, caps array<int>")
     entered = stored(entered, new_dir(classes.sparkSession, "caps-entered"))
     members = entered.select("id", "dim", F.explode("caps").alias("cap"))
     sizes = members.groupBy("dim", "cap").agg(F.count("*").alias("size")).filter("size > 1")
-    # A crowded cap is split into blocks, and every two blocks meet in a room of their own.
+    return _meet(members.join(sizes, ["dim", "cap"]), classes, "cap", lambda v, table, starts: _join(v, table, starts, cosine), "a long, b long")
+
+
+def _meet(members: DataFrame, classes: DataFrame, group: str, run: Callable[[np.ndarray, pa.Table, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply ``run`` to the unit vectors of each ``dim, group`` of ``members``, which know the group's ``size``.
+
+    A crowded group is split into blocks, and every two blocks meet in a room of
+    their own, so that a room never grows with the data.
+    """
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rooms = members.join(sizes, ["dim", "cap"]).select("id", "dim", "cap", mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    rooms = rooms.select("id", "dim", "cap", "mine", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-    met = rooms.join(entered.drop("dim"), "id")
+    rooms = members.select("id", "dim", group, mine.alias("mine"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    rooms = rooms.select("id", "dim", group, "mine", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
 
-    def compare(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        """Rooms of one length of vectors at a time."""
+    def each(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        """Vectors of one length at a time."""
         dims, out = table.column("dim").to_numpy(), []
         edges = [*np.flatnonzero(np.diff(dims, prepend=-1)).tolist(), len(dims)]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            out.append(_compare(table.slice(a, b - a), starts[(starts >= a) & (starts < b)] - a, cosine))
-        return pa.Table.from_batches(out).combine_chunks().to_batches()[0] if sum(o.num_rows for o in out) else out[0]
+            part = table.slice(a, b - a)
+            out.append(run(unit(matrix(part, "v")), part, starts[(starts >= a) & (starts < b)] - a))
+        return pa.record_batch([pa.concat_arrays([o.column(k) for o in out]) for k in range(out[0].num_columns)], schema=out[0].schema)
 
-    return in_rooms(met, ["dim", "cap", "i", "j"], compare, "id long, n long, root long")
+    return in_rooms(rooms.join(classes.select("id", "copies", "v"), "id"), ["dim", group, "i", "j"], each, schema)
 
 
-def _compare(table: pa.Table, starts: np.ndarray, cosine: float) -> pa.RecordBatch:
-    """Link what meets in rooms, counting each pair in the least cap that it shares."""
-    rows = table.num_rows
-    v, (ids, copies, cap, i, j, mine) = unit(matrix(table, "v")), (table.column(c).to_numpy() for c in ("id", "copies", "cap", "i", "j", "mine"))
-    pairs = []
-    for a, b in small_pairs(starts, rows):
+def _near(v: np.ndarray, starts: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs within small rooms."""
+    for a, b in small_pairs(starts, len(v)):
         for at in range(0, len(a), 1 << 15):
             x, y = a[at : at + (1 << 15)], b[at : at + (1 << 15)]
             near = np.einsum("nd,nd->n", v[x], v[y]) >= cosine
-            pairs.append((x[near], y[near]))
-    for start, end in large_rooms(starts, rows):
+            yield x[near], y[near]
+
+
+def _join(v: np.ndarray, table: pa.Table, starts: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """Join what is linked in each room, comparing a vector only with those not reached yet."""
+    pairs = list(_near(v, starts, cosine))
+    for start, end in large_rooms(starts, len(v)):
+        pairs.append(spread(np.arange(start, end), lambda k, rest: v[rest] @ v[k] >= cosine))
+    return links(table.column("id").to_numpy(), pairs)
+
+
+def _count(v: np.ndarray, table: pa.Table, starts: np.ndarray, cosine: float) -> pa.RecordBatch:
+    """For each vector the linked copies of others in its room."""
+    ids, copies, i, j, mine = (table.column(c).to_numpy() for c in ("id", "copies", "i", "j", "mine"))
+    n = np.zeros(len(v))
+    for a, b in _near(v, starts, cosine):  # a small room is never one of several
+        np.add.at(n, a, copies[b])
+        np.add.at(n, b, copies[a])
+    for start, end in large_rooms(starts, len(v)):
+        side, weight = mine[start:end], copies[start:end].astype(np.float64)
         for at in range(start, end, 512):
-            x, y = np.nonzero(v[at : min(at + 512, end)] @ v[at:end].T >= cosine)
-            pairs.append((x[x < y] + at, y[x < y] + at))
-    a, b = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, int)]) for k in (0, 1))
-    a, b = (x[(i[a] == j[a]) | (mine[a] != mine[b])] for x in (a, b))
-    caps = table.column("caps").combine_chunks()
-    caps = pa.concat_arrays(caps.chunks) if isinstance(caps, pa.ChunkedArray) else caps
-    ends = np.concatenate([[0], np.cumsum(caps.value_lengths().to_numpy(zero_copy_only=False))])
-    first = np.concatenate([_first(a[k : k + 50_000], b[k : k + 50_000], caps.flatten().to_numpy(), ends, cap) for k in range(0, len(a), 50_000)] or [np.zeros(0, bool)])
-    a, b = a[first], b[first]
-    n = np.bincount(a, copies[b], rows) + np.bincount(b, copies[a], rows)
-    found = np.flatnonzero(n)
-    return pa.record_batch([pa.array(ids[found]), pa.array(n[found].astype(np.int64)), pa.array(ids[least_linked(rows, a, b)[found]])], names=["id", "n", "root"])
-
-
-def _first(a: np.ndarray, b: np.ndarray, caps: np.ndarray, ends: np.ndarray, cap: np.ndarray) -> np.ndarray:
-    """Which pairs share no cap before the one that they meet in."""
-
-    def earlier(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = ends[rows + 1] - ends[rows]
-        pair = np.repeat(np.arange(len(rows)), sizes)
-        at = np.arange(len(pair)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(ends[rows], sizes)
-        keep = caps[at] < cap[rows][pair]
-        return pair[keep], pair[keep] << 32 | caps[at][keep]
-
-    (pair, keys), (_, others) = earlier(a), earlier(b)
-    out = np.ones(len(a), bool)
-    out[pair[np.isin(keys, others)]] = False
-    return out
+            rows = slice(at, min(at + 512, end))
+            near = v[rows] @ v[start:end].T >= cosine
+            near[np.arange(near.shape[0]), np.arange(near.shape[0]) + at - start] = False
+            if i[start] != j[start]:
+                near &= side[None, :] != mine[rows][:, None]
+            n[rows] += near @ weight
+    return pa.record_batch([pa.array(ids), pa.array(n.astype(np.int64))], names=["id", "n"])

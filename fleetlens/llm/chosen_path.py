@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import new_dir, rows, stored
 from fleetlens.llm.components import components
-from fleetlens.llm.rooms import in_rooms, large_rooms, least_linked, matrix, small_pairs
+from fleetlens.llm.rooms import in_rooms, large_rooms, links, matrix, small_pairs, spread
 
 TOKENS = 64
 _draw = np.random.default_rng(20240229)
@@ -138,31 +138,8 @@ def _alike(table: pa.Table, starts: np.ndarray, similarity: float) -> pa.RecordB
         near = (tokens[a] == tokens[b]).sum(axis=1) >= least
         pairs.append((a[near], b[near]))
     for start, end in large_rooms(starts, rows):
-        pairs.append(_spread(np.arange(start, end), lambda k, rest: (tokens[rest] == tokens[k]).sum(axis=1) >= least))
-    return _links(ids, pairs)
-
-
-def _links(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Each id with the first that pairs of positions connect it with."""
-    a, b = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, int)]) for k in (0, 1))
-    first = least_linked(len(ids), a, b)
-    found = np.flatnonzero(first != np.arange(len(ids)))
-    return pa.record_batch([pa.array(ids[found]), pa.array(ids[first[found]])], names=["a", "b"])
-
-
-def _spread(rest: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that connect whatever is linked; a document is compared with those not reached yet."""
-    a, b = [], []
-    while len(rest):
-        first, rest = int(rest[0]), rest[1:]
-        todo = [first]
-        while todo and len(rest):
-            near = linked(todo.pop(), rest)
-            reached, rest = rest[near], rest[~near]
-            todo += reached.tolist()
-            a.append(np.full(len(reached), first))
-            b.append(reached)
-    return tuple(np.concatenate(x) if x else np.zeros(0, int) for x in (a, b))
+        pairs.append(spread(np.arange(start, end), lambda k, rest: (tokens[rest] == tokens[k]).sum(axis=1) >= least))
+    return links(ids, pairs)
 
 
 def _linked(table: pa.Table, starts: np.ndarray, percent: int) -> pa.RecordBatch:
@@ -181,9 +158,9 @@ def _linked(table: pa.Table, starts: np.ndarray, percent: int) -> pa.RecordBatch
             mark[codes[at[k] : at[k + 1]]] = False
             return 100 * common >= percent * (size[rest] + size[k] - common)
 
-        a, b = _spread(np.arange(end - start), linked)
+        a, b = spread(np.arange(end - start), linked)
         pairs.append((a + start, b + start))
-    return _links(table.column("id").to_numpy(), pairs)
+    return links(table.column("id").to_numpy(), pairs)
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -219,11 +196,11 @@ def confirm(sets: DataFrame, percent: int, room_shingles: int) -> DataFrame:
     sized = sets.join(parts.select("part", rooms.alias("rooms")), "part")
     twice = F.when(F.col("rooms") == 1, F.array(F.lit(0))).otherwise(F.array(F.lit(1), F.lit(2)))
     dealt = sized.withColumn("deal", F.explode(twice)).withColumn("room", F.pmod(F.xxhash64("id", "deal"), "rooms"))
-    links = stored(join(dealt, "part", "deal", "room"), new_dir(sets.sparkSession, "links"))
+    joined = stored(join(dealt, "part", "deal", "room"), new_dir(sets.sparkSession, "links"))
     large = sized.filter("rooms > 1")
     if large.isEmpty():
-        return links
-    found = large.join(components(links).withColumnRenamed("component_id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        return joined
+    found = large.join(components(joined).withColumnRenamed("component_id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     groups = found.groupBy("part", "group").agg(F.count("*").alias("docs"), F.sum("size").alias("in_group"))
     main = groups.groupBy("part").agg(F.max_by("group", F.struct("docs", "group")).alias("main"), F.sum("in_group").alias("all"), F.max_by("in_group", F.struct("docs", "group")).alias("in_main"))
     main = main.select("part", "main", F.ceil((F.col("all") - F.col("in_main")) / room_shingles).cast("int").alias("minor_rooms")).filter("minor_rooms > 0")
@@ -232,7 +209,7 @@ def confirm(sets: DataFrame, percent: int, room_shingles: int) -> DataFrame:
     minors = found.filter("group != main").withColumn("minor", F.pmod(F.xxhash64("id", F.lit("minor")), "minor_rooms").cast("int"))
     minors = minors.withColumn("room", F.explode(F.sequence(F.lit(0), F.col("rooms") - 1)))
     columns = ["part", "room", "minor", "id", "size", "shingles"]
-    return links.union(join(everyone.select(columns).union(minors.select(columns)), "part", "room", "minor"))
+    return joined.union(join(everyone.select(columns).union(minors.select(columns)), "part", "room", "minor"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 12, node_size: int = 1024, depth: int = 5, room_shingles: int = 2_000_000) -> DataFrame:

@@ -91,3 +91,26 @@ def least_linked(rows: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         first = first[first]
         if np.array_equal(before, first):
             return first
+
+
+def links(ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Each id with the first that pairs of positions connect it with."""
+    a, b = (np.concatenate([p[k] for p in pairs] or [np.zeros(0, int)]) for k in (0, 1))
+    first = least_linked(len(ids), a, b)
+    found = np.flatnonzero(first != np.arange(len(ids)))
+    return pa.record_batch([pa.array(ids[found]), pa.array(ids[first[found]])], names=["a", "b"])
+
+
+def spread(rest: np.ndarray, linked: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that connect whatever is linked; a row is compared only with those not reached yet."""
+    a, b = [], []
+    while len(rest):
+        first, rest = int(rest[0]), rest[1:]
+        todo = [first]
+        while todo and len(rest):
+            near = linked(todo.pop(), rest)
+            reached, rest = rest[near], rest[~near]
+            todo += reached.tolist()
+            a.append(np.full(len(reached), first))
+            b.append(reached)
+    return tuple(np.concatenate(x) if x else np.zeros(0, int) for x in (a, b))

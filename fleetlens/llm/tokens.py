@@ -8,6 +8,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Marks that end a run of letters for every pre-tokenizer. An apostrophe may not.
+MARKS = ".,;:!?"
+
 
 class _Unsplittable(Exception):
     """The text has white space that its words can't be encoded without."""
@@ -17,40 +20,51 @@ class WordEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
     Pre-tokenizers never join characters across a single space between two
-    visible characters, so words are looked up one by one. A text with other
-    white space beside a space is encoded whole. Special tokens' strings are
-    ordinary text. Both caches start anew when full, which bounds memory.
+    visible characters, nor letters with the marks behind them, so words and
+    marks are looked up one by one. A text with other white space beside a space
+    is encoded whole. Special tokens' strings are ordinary text. The cache starts
+    anew when full, which bounds memory.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000, max_pieces: int = 800_000):
+    def __init__(self, path: str, max_words: int = 900_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.max_words, self.max_pieces = max_words, max_pieces
-        self.pieces: dict[str, bytes] = {}
+        self.max_words = max_words
+        self.marks: dict[str, bytes] = {}
+        # How the model sees the space before a word of plain letters, e.g. as a letter of its own.
+        self.space = self._pieces(" a")[:-1]
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
-        ids = self._ids(" " + word)
+        stem = word.rstrip(MARKS)
+        if len(stem) == len(word) or not stem.isalpha():
+            ids = self._word(word)
+        else:
+            marks = word[len(stem) :]
+            if marks not in self.marks:
+                self.marks[marks] = self._whole(marks)
+            ids = self[stem] + self.marks[marks]
         if len(self) >= self.max_words:
             self.clear()
+            self.marks.clear()
         self[word] = ids
         return ids
 
-    def _ids(self, text: str) -> bytes:
-        tokenizer, pieces = self.tokenizer, self.pieces
-        if tokenizer.normalizer is not None:
-            text = tokenizer.normalizer.normalize_str(text)
-        out = []
-        for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                if len(pieces) >= self.max_pieces:
-                    pieces.clear()
-                ids = pieces[piece] = np.array([t.id for t in tokenizer.model.tokenize(piece)], "<u4").tobytes()
-            out.append(ids)
-        return b"".join(out)
+    def _normal(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+
+    def _pieces(self, text: str) -> str:
+        return "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(text)))
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return np.array([t.id for t in self.tokenizer.model.tokenize(self.space + self._normal(word))], "<u4").tobytes()
+        return self._whole(" " + word)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null or empty text has none."""
@@ -60,9 +74,9 @@ class WordEncoder(dict):
         try:
             if not first or first[-1].isspace():
                 raise _Unsplittable
-            return self._ids(first) + b"".join(map(self.__getitem__, words))
+            return self._whole(first) + b"".join(map(self.__getitem__, words))
         except _Unsplittable:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._whole(text)
 
 
 @lru_cache(maxsize=1)

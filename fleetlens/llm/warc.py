@@ -93,9 +93,9 @@ class Reader(DataSourceReader):
         scheme = self.path[: len(self.path) - len(path)] if self.path.endswith(path) else ""
         info = fs.get_file_info(path)
         found = [info] if info.type == FileType.File else fs.get_file_info(FileSelector(path, recursive=True))
-        groups, size = [], self.split_bytes
+        groups, size = [], 0
         for f in sorted((f for f in found if f.path.endswith((".warc", ".warc.gz"))), key=lambda f: f.path):
-            if size + f.size > self.split_bytes:
+            if not groups or size + f.size > self.split_bytes:
                 groups.append(Files([]))
                 size = 0
             groups[-1].uris.append(scheme + f.path)

@@ -44,7 +44,7 @@ def build(ids: np.ndarray, doc_ids: list[int | None], ends: list[int]) -> Iterat
     yield MAGIC
     at, zeros, places, ones = len(MAGIC), [], [], []
     for level in reversed(range(bits)):
-        one = (codes >> level) & 1 == 1
+        one = (codes & codes.dtype.type(1 << level)) != 0
         plane = np.packbits(one)
         zero = ~one
         codes = np.concatenate([codes[zero], codes[one]])
