@@ -19,9 +19,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_object(text: Column | str) -> Column:
-    """The payload as a VARIANT object, or NULL for empty, cut-off or non-object text."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The payload as a VARIANT object, or NULL for text that isn't exactly one JSON object.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the first element of a list whose second and last element marks the end.
+    """
+    v = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    value = F.variant_get(v, "$[0]", "variant")
+    alone = (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull()
+    return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def _path(key: str) -> str:

@@ -163,13 +163,12 @@ def heavy_hitters(df: DataFrame, share: float = 0.01, key: str = "host_id") -> D
     )
 
 
-def hosts_hotter_than_load(df: DataFrame, threshold_c: float = 5.0, min_pairs: int = 10) -> DataFrame:
+def hosts_hotter_than_load(df: DataFrame, threshold_c: float = 5.0) -> DataFrame:
     """Hosts that run hotter than their CPU load explains.
 
     Each reading's residual is temp_c minus its region's least-squares line at
-    its cpu_load. Per host: pairs, the mean residual and ``hotter`` when the
-    host has at least ``min_pairs`` pairs and its mean residual exceeds
-    ``threshold_c``. The fitted lines are one row per region (bounded by the
+    its cpu_load. Per host: pairs, the mean residual and ``hotter`` when that
+    exceeds ``threshold_c``; ``pairs`` tells how much the mean rests on. The fitted lines are one row per region (bounded by the
     region rules), so they are broadcast.
     """
     fit = linear_fit_by_region(df).filter(F.col("slope").isNotNull()).select(
@@ -180,4 +179,4 @@ def hosts_hotter_than_load(df: DataFrame, threshold_c: float = 5.0, min_pairs: i
     per_host = rows.join(F.broadcast(fit), "region").groupBy("host_id", "region").agg(
         F.count(F.lit(1)).alias("pairs"), F.avg(resid).alias("mean_residual_c"))
     return per_host.withColumn(
-        "hotter", (F.col("pairs") >= F.lit(min_pairs)) & (F.col("mean_residual_c") > F.lit(threshold_c)))
+        "hotter", F.col("mean_residual_c") > F.lit(threshold_c))

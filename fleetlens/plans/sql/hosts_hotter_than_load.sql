@@ -6,7 +6,7 @@ f AS (SELECT region, covar_pop(cpu_load, temp_c) / var_pop(cpu_load) AS slope,
       FROM r GROUP BY region HAVING count(*) >= 2 AND var_pop(cpu_load) > 0)
 SELECT host_id, r.region, count(*) AS pairs,
        avg(temp_c - (intercept + slope * cpu_load)) AS mean_residual_c,
-       count(*) >= 10 AND avg(temp_c - (intercept + slope * cpu_load)) > 5.0 AS hotter
+       avg(temp_c - (intercept + slope * cpu_load)) > 5.0 AS hotter
 FROM r JOIN f ON r.region = f.region
 WHERE host_id IS NOT NULL
 GROUP BY host_id, r.region

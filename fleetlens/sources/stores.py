@@ -89,7 +89,11 @@ def _remove_written_version(spark: SparkSession, path: str) -> None:
 
 def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
               batch_id: int | None = None) -> None:
-    """Appends canonical rows to the hot store, creating it if absent."""
+    """Appends canonical rows to the hot store, creating it if absent.
+
+    A file store replaces what the same run and batch wrote before, so a retry
+    counts once; without a run id every call adds rows of its own.
+    """
     rows = df.select(*CANONICAL_COLUMNS)
     if store.is_jdbc:
         # numPartitions caps concurrent connections by coalescing: no shuffle.
@@ -99,7 +103,7 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
          .option("numPartitions", str(store.write_partitions))
          .options(**store.properties).mode("append").save())
         return
-    folder = f"{store.path}/run={run_id or 'adhoc'}"
+    folder = f"{store.path}/run={run_id or f'adhoc-{uuid.uuid4().hex}'}"
     if batch_id is not None:
         folder += f"/batch={batch_id}"
     rows.write.mode("overwrite").parquet(folder)

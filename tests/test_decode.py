@@ -72,3 +72,12 @@ def test_encoded_lines_replay_to_the_same_rows(spark):
                                                          F.col("value").alias("line"))
     back = decode_archive(lines).select(*CANONICAL_COLUMNS)
     assert Counter(map(tuple, back.collect())) == Counter(map(tuple, rows.collect()))
+
+
+def test_text_after_an_object_makes_the_line_undecodable(spark):
+    from fleetlens.functions.payload import parse_object
+
+    lines = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '[{"a":1}]', "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    found = df.filter(parse_object("value").isNotNull()).select("i").collect()
+    assert sorted(r.i for r in found) == [0, 1]

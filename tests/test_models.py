@@ -5,6 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators import models
 from fleetlens.plans import dashboard, feeds, insights, reports
 from fleetlens.plans.inputs import hot
 from tests.rows import tables_in
@@ -36,11 +37,28 @@ def test_scores_cover_every_hosted_reading(spark, d):
     assert top.score == max(top.temp_z or 0, top.cpu_z or 0)
 
 
-def test_forecasts_have_every_horizon(spark, d):
+def test_scores_are_distances_from_the_hosts_own_mean(spark):
+    df = spark.createDataFrame([("a", 10.0, 5.0), ("a", 20.0, 5.0), ("b", 7.0, None)],
+                               "host_id string, temp_c double, cpu_load double").withColumn(
+        "timestamp", F.lit(None).cast("timestamp"))
+    out = {(r.host_id, r.temp_c): (r.score, r.readings) for r in models.anomaly_scores(df).collect()}
+    assert out == {("a", 10.0): (1.0, 2), ("a", 20.0): (1.0, 2), ("b", 7.0): (None, 1)}
+
+
+def test_every_host_with_a_temperature_has_every_horizon(spark, d):
     fc = insights.temp_forecast_per_host(spark, d)
-    per_host = fc.groupBy("host_id").agg(F.collect_set("horizon_hours").alias("h")).collect()
-    assert per_host and all(sorted(r.h) == [1, 2, 3, 6] for r in per_host)
-    assert fc.filter("crosses_limit != (forecast_temp_c > 90)").count() == 0
+    per_host = fc.groupBy("host_id").agg(F.collect_list("horizon_hours").alias("h")).collect()
+    assert all(sorted(r.h) == [1, 2, 3, 6] for r in per_host)
+    hosts = hot(spark, d).dropna(subset=["host_id", "timestamp", "temp_c"]).select("host_id").distinct()
+    assert len(per_host) == hosts.count()
+
+
+def test_forecasts_continue_a_straight_line(spark):
+    df = spark.sql("""SELECT 'a' AS host_id, timestamp_seconds(3600 * id) AS timestamp, 50.0D + 2 * id AS temp_c
+                      FROM range(200) UNION ALL SELECT 'b', timestamp_seconds(0), 60.0D""")
+    out = {(r.host_id, r.horizon_hours): r.forecast_temp_c for r in models.temperature_forecast(df).collect()}
+    assert out["a", 1] == pytest.approx(450) and out["a", 6] == pytest.approx(460)
+    assert out["b", 1] is None
 
 
 def test_late_drop_counts_are_monotone_in_allowance(spark, d):

@@ -169,3 +169,21 @@ def test_date_range_reads_of_the_dated_rewrite(spark, data_root):
     lo, hi = 1749513600_000_000, 1749686400_000_000
     expect = hot.filter((F.unix_micros("timestamp") >= lo) & (F.unix_micros("timestamp") < hi))
     assert multiset(picked) == multiset(expect)
+
+
+def test_appends_without_a_run_id_keep_earlier_rows(spark, scratch):
+    store = HotStore(path=f"{scratch}/hot")
+    rows = spark.range(10).selectExpr("'h' AS host_id", "timestamp_seconds(id) AS timestamp", "1D AS temp_c",
+                                      "1D AS cpu_load", "0D AS voltage", "0D AS power_watts")
+    write_hot(rows, store)
+    write_hot(rows, store)
+    assert read_hot(spark, store).count() == 20
+
+
+def test_each_quarantine_run_keeps_its_lines(spark, data_root):
+    from fleetlens.plans import jobs
+
+    d = f"{data_root}/sf0.001"
+    first = jobs.quarantine_bad_lines(spark, d, run_id="first")
+    n = first.count()
+    assert jobs.quarantine_bad_lines(spark, d, run_id="second").count() == n == first.count()
