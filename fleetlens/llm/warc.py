@@ -43,11 +43,14 @@ def record(kind: str, record_id: str, payload: bytes, target_uri: str | None = N
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header lines up to the empty one, by lower-case name."""
+def _fields(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
+    """Header lines up to the empty one, by lower-case name, and the bytes that they take."""
     found: dict[str, str] = {}
-    name = ""
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+    name, size = "", 0
+    while line := stream.readline():
+        size += len(line)
+        if line in (b"\r\n", b"\n"):
+            break
         text = line.decode("utf-8", "replace").rstrip("\r\n")
         if text[0] in " \t" and name:
             found[name] += " " + text.strip()
@@ -55,7 +58,7 @@ def _fields(stream: io.BufferedIOBase) -> dict[str, str]:
             name, _, value = text.partition(":")
             name = name.strip().lower()
             found[name] = value.strip()
-    return found
+    return found, size
 
 
 def _skip(stream: io.BufferedIOBase, size: int) -> None:
@@ -119,7 +122,7 @@ class Reader(DataSourceReader):
             while line := stream.readline():
                 if not line.startswith(b"WARC/"):
                     continue
-                headers = _fields(stream)
+                headers, _ = _fields(stream)
                 left = int(headers.get("content-length", 0))
                 if any(_bare(k, headers.get(k)) not in values for k, values in self.wanted.items()):
                     _skip(stream, left)
@@ -127,9 +130,8 @@ class Reader(DataSourceReader):
                 row = {c: _bare(k, headers.get(k)) for c, k in HEADER.items()} | {"headers": list(headers.items()), "payload": None, "payload_length": left}
                 if "application/http" in headers.get("content-type", ""):
                     block = io.BytesIO(stream.read(left)) if self.payload else stream
-                    start = block.tell()
-                    http = _fields(block)
-                    left -= block.tell() - start
+                    http, size = _fields(block)
+                    left -= size
                     row["payload_length"] = int(http.get("content-length", left))
                     if self.payload and row["record_type"] != "revisit":
                         row["payload"] = block.read()
