@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Marks that end a run of letters for every pre-tokenizer. An apostrophe may not.
-MARKS = ".,;:!?"
+#: Marks that end a run of letters for every pre-tokenizer. An apostrophe or underscore may not.
+MARKS = "".join(c for c in string.punctuation if c not in "'_")
+#: Letters below this one are normalized one by one, to one letter each.
+PLAIN_END = 0x130
 
 
 class _Unsplittable(Exception):
     """The text has white space that its words can't be encoded without."""
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Encodes texts to little-endian unsigned 32-bit ids, as bytes.
 
-    Pre-tokenizers never join characters across a single space between two
-    visible characters, nor letters with the marks behind them, so words and
-    marks are looked up one by one. A text with other white space beside a space
-    is encoded whole. Special tokens' strings are ordinary text. The cache starts
-    anew when full, which bounds memory.
+    Pre-tokenizers never join characters across a single space or line break
+    between two visible characters, nor letters with the marks behind them, so
+    words and marks are looked up one by one. A text with other white space
+    beside a space is encoded whole. Special tokens' strings are ordinary text.
+    The cache starts anew when full, which bounds memory.
     """
 
     def __init__(self, path: str, max_words: int = 900_000):
@@ -32,39 +39,65 @@ class WordEncoder(dict):
         self.tokenizer.encode_special_tokens = True
         self.max_words = max_words
         self.marks: dict[str, bytes] = {}
+        self.line_starts: dict[str, bytes] = {}
         # How the model sees the space before a word of plain letters, e.g. as a letter of its own.
         self.space = self._pieces(" a")[:-1]
+        # And how it sees each plain letter within a word.
+        self.letters = {i: self._pieces(" a" + chr(i))[len(self.space) + 1 :] for i in range(PLAIN_END) if chr(i).isalpha()}
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Unsplittable
-        stem = word.rstrip(MARKS)
-        if len(stem) == len(word) or not stem.isalpha():
-            ids = self._word(word)
-        else:
-            marks = word[len(stem) :]
-            if marks not in self.marks:
-                self.marks[marks] = self._whole(marks)
-            ids = self[stem] + self.marks[marks]
-        if len(self) >= self.max_words:
-            self.clear()
-            self.marks.clear()
+        ids = self._split(word, self)
+        if ids is None:
+            ids = self._letters(self.space, word) if self._plain(word) else self._whole(" " + word)
+        self._make_room(self)
         self[word] = ids
         return ids
 
-    def _normal(self, text: str) -> str:
-        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+    def _line_start(self, word: str) -> bytes | None:
+        """The ids of a word behind a line break, or None if it doesn't start with plain letters."""
+        ids = self.line_starts.get(word)
+        if ids is None:
+            ids = self._letters("", word) if self._plain(word) else self._split(word, self.line_starts)
+            if ids is not None:
+                self._make_room(self.line_starts)
+                self.line_starts[word] = ids
+        return ids
+
+    def _split(self, word: str, known: dict[str, bytes]) -> bytes | None:
+        """The ids of plain letters, marks and maybe another line, or None for any other word."""
+        line, broken, rest = word.partition("\n")
+        stem = line.rstrip(MARKS)
+        if len(stem) == len(word) or not self._plain(stem):
+            return None
+        after = self._line_start(rest) if broken else b""
+        if after is None:
+            return None
+        marks = line[len(stem) :] + broken
+        if marks not in self.marks:
+            self._make_room(self.marks)
+            self.marks[marks] = self._whole(marks)
+        return (self[stem] if known is self else self._line_start(stem)) + self.marks[marks] + after
+
+    def _make_room(self, known: dict[str, bytes]) -> None:
+        if len(known) >= self.max_words:
+            known.clear()
+
+    @staticmethod
+    def _plain(word: str) -> bool:
+        return word.isalpha() and (word.isascii() or ord(max(word)) < PLAIN_END)
 
     def _pieces(self, text: str) -> str:
-        return "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self._normal(text)))
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
-    def _word(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            return np.array([t.id for t in self.tokenizer.model.tokenize(self.space + self._normal(word))], "<u4").tobytes()
-        return self._whole(" " + word)
+    def _letters(self, before: str, word: str) -> bytes:
+        return _packed([t.id for t in self.model.tokenize(before + word.translate(self.letters))])
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; a null or empty text has none."""

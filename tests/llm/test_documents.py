@@ -40,6 +40,15 @@ def test_words_encode_as_whole_texts_do(name):
         assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_lines_marks_and_odd_letters_encode_as_whole_texts_do(name):
+    encoder, draw = WordEncoder(tokenizer(name), max_words=50), random.Random(5)
+    parts = [*"aZéßñİŉǆſª'_.,;-*#&/()<|>09 \n\r\t", " ", "\n", "u\u0301", "'s", "\u3000", "中", "가", "!\n", "<|endoftext|>"]
+    for _ in range(3000):  # texts made up for the test
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+
+
 def test_a_shard_answers_as_its_ids_do():
     ids = np.random.default_rng(1).zipf(1.3, 150_000).clip(1, 900).astype("<u4")
     shard = wavelet.Shard(pa.BufferReader(b"".join(wavelet.build(ids, [None, 7], [10, len(ids)]))))
