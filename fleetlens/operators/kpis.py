@@ -9,6 +9,7 @@ from fleetlens.functions.labels import one_decimal
 from fleetlens.functions.region import region_of
 from fleetlens.functions.order import newest_first_key
 from fleetlens.functions.units import watts_to_kw
+from fleetlens.session import shared_dir
 
 
 def kpis(df: DataFrame) -> DataFrame:
@@ -48,21 +49,26 @@ def kpi_labels(kpi_row: DataFrame) -> DataFrame:
     )
 
 
-def power_draw_by_region(df: DataFrame) -> DataFrame:
+def power_draw_by_region(df: DataFrame, silence_seconds: int = 86_400) -> DataFrame:
     """Present power draw per region: each host's newest power reading, summed.
 
     A host's newest reading is the one with the latest time among its rows
     with a power value (ties: the highest reading, so repeats do not matter).
-    Unlike ``kpis().total_power_kw`` this is a draw in kW, not a sum of
-    readings over time. Both steps are mergeable aggregates.
+    Hosts whose newest reading is more than ``silence_seconds`` older than the
+    fleet's are counted in ``silent_hosts`` and add nothing to the draw, which is
+    NULL where every host is silent. Unlike ``kpis().total_power_kw`` this is a
+    draw in kW, not a sum of readings over time.
     """
     rows = df.filter(F.col("host_id").isNotNull() & F.col("timestamp").isNotNull()
                      & F.col("power_watts").isNotNull())
-    newest = rows.groupBy("host_id").agg(
-        F.max_by(F.struct("timestamp", "power_watts"),
-                 F.struct("timestamp", "power_watts")).alias("_n"))
+    newest = rows.groupBy("host_id").agg(F.max(F.struct("timestamp", "power_watts")).alias("_n"))
+    shared_dir(df.sparkSession)
+    newest = newest.select("host_id", "_n.*").checkpoint()  # one row per host
+    now = newest.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    present = F.unix_micros("timestamp") >= F.lit(now - silence_seconds * 1_000_000)
     return newest.groupBy(region_of("host_id").alias("region")).agg(
-        F.count(F.lit(1)).alias("hosts"),
-        watts_to_kw(F.sum("_n.power_watts")).alias("draw_kw"),
-        F.max("_n.timestamp").alias("as_of"),
+        F.count_if(present).alias("hosts"),
+        watts_to_kw(F.sum(F.when(present, F.col("power_watts")))).alias("draw_kw"),
+        F.max("timestamp").alias("as_of"),
+        F.count_if(~present).alias("silent_hosts"),
     )

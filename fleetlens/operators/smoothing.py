@@ -6,9 +6,9 @@ recurrence is sequential, so it cannot be a window aggregate. Instead:
 
 1. Range-partition all rows on (host, time, temp) and sort within
    partitions. Range bounds split even the busiest host over many tasks.
-2. Each task scans its sorted rows once (``mapInPandas``, streaming Arrow
-   batches) and runs the recurrence per host segment, assuming the segment's
-   first temperature as its carry-in.
+2. Each task scans its sorted rows once, one Arrow batch in memory at a time,
+   and runs the recurrence per host segment, assuming the segment's first
+   temperature as its carry-in.
 3. A per-(partition, host) summary, at most one row per task per host, is
    folded in partition order (a higher-order ``aggregate``, on the JVM) to
    get each segment's true carry-in.
@@ -16,14 +16,14 @@ recurrence is sequential, so it cannot be a window aggregate. Instead:
    segment of a host needs no correction, so most results are the plain
    sequential recurrence bit for bit.
 
-The scanned rows are checkpointed so range bounds are sampled only once.
+Times travel as microseconds, since Python cannot hold those beyond the year
+9999. The scanned rows are checkpointed so range bounds are sampled only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from fleetlens.session import shared_dir
 
 _SCAN_SCHEMA = (
-    "pid int, host_id string, timestamp timestamp, temp_c double, k long, "
-    "e_prev double, seg_assumed double, seg_end double, seg_n long"
+    "pid int, host_id string, at_us long, temp_c double, k long, "
+    "e_prev double, e_after double, seg_assumed double"
 )
 
 
@@ -43,48 +43,25 @@ def _scan(alpha: float):
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        frames = []
         host, k, e, assumed = None, 0, 0.0, 0.0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            hosts = pdf["host_id"].to_numpy(dtype=object)
-            temps = pdf["temp_c"].to_numpy(dtype=np.float64)
-            n = len(pdf)
-            ks = np.empty(n, dtype=np.int64)
-            prevs = np.empty(n, dtype=np.float64)
-            seg_assumed = np.empty(n, dtype=np.float64)
-            after = np.empty(n, dtype=np.float64)
-            for i in range(n):
-                h, t = hosts[i], temps[i]
+            scanned = []
+            for h, t in zip(pdf["host_id"].tolist(), pdf["temp_c"].tolist(), strict=True):
                 if h != host:
                     host, k, e, assumed = h, 0, t, t
-                prevs[i] = e
+                before = e
                 k += 1
                 # e1 = t1 exactly; later values follow the recurrence.
                 e = t if k == 1 else alpha * t + decay * e
-                ks[i] = k
-                seg_assumed[i] = assumed
-                after[i] = e
-            frames.append(pdf.assign(pid=pid, k=ks, e_prev=prevs, seg_assumed=seg_assumed,
-                                     e_after=after))
-        if not frames:
-            return
-        out = pd.concat(frames, ignore_index=True)
-        # The segment's last baseline and length, for the cross-task stitch.
-        last = out.groupby("host_id", sort=False).tail(1)
-        ends = last.assign(seg_end=last["e_after"], seg_n=last["k"])[
-            ["host_id", "seg_end", "seg_n"]
-        ]
-        out = out.merge(ends, on="host_id", how="left")
-        yield out[["pid", "host_id", "timestamp", "temp_c", "k", "e_prev", "seg_assumed",
-                   "seg_end", "seg_n"]]
+                scanned.append((k, before, e, assumed))
+            columns = pd.DataFrame(scanned, columns=["k", "e_prev", "e_after", "seg_assumed"])
+            yield pd.concat([pdf.assign(pid=pid).reset_index(drop=True), columns], axis=1)
 
     return run
 
 
 def _carries(segments: DataFrame, alpha: float) -> DataFrame:
-    """Each (task, host) segment's true carry-in, in task order per host.
+    """Each (task, host) segment's true carry-in, and whether it is the host's first.
 
     A host's segment list has at most one entry per task, so it is gathered
     per host and folded with a higher-order ``aggregate``: the carry into the
@@ -94,13 +71,14 @@ def _carries(segments: DataFrame, alpha: float) -> DataFrame:
     seg = F.struct("pid", "seg_assumed", "seg_end", "seg_n")
     ordered = segments.groupBy("host_id").agg(F.array_sort(F.collect_list(seg)).alias("_segs"))
     start = F.struct(F.lit(None).cast("double").alias("c"),
-                     F.array().cast("array<struct<pid:int,carry:double>>").alias("out"))
+                     F.array().cast("array<struct<pid:int,carry:double,first:boolean>>").alias("out"))
 
     def step(acc, x):
         c_in = F.coalesce(acc["c"], x["seg_assumed"])
         nxt = x["seg_end"] + F.pow(F.lit(decay), x["seg_n"]) * (c_in - x["seg_assumed"])
         return F.struct(nxt.alias("c"), F.array_append(
-            acc["out"], F.struct(x["pid"].alias("pid"), c_in.alias("carry"))).alias("out"))
+            acc["out"], F.struct(x["pid"].alias("pid"), c_in.alias("carry"),
+                                 acc["c"].isNull().alias("first"))).alias("out"))
 
     folded = ordered.select("host_id", F.aggregate("_segs", start, step)["out"].alias("_c"))
     return folded.select("host_id", F.inline("_c"))
@@ -116,28 +94,23 @@ def ewma_baselines(df: DataFrame, alpha: float = 0.2, partitions: int | None = N
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.filter(
         F.col("host_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp_c").isNotNull()
-    ).select("host_id", "timestamp", "temp_c")
-    order = ["host_id", "timestamp", "temp_c"]
+    ).select("host_id", F.unix_micros("timestamp").alias("at_us"), "temp_c")
+    order = ["host_id", "at_us", "temp_c"]
     scanned = (
         rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .mapInPandas(_scan(alpha), _SCAN_SCHEMA)
         .checkpoint()
     )
     segments = scanned.groupBy("pid", "host_id").agg(
-        F.first("seg_assumed").alias("seg_assumed"),
-        F.first("seg_end").alias("seg_end"),
-        F.first("seg_n").alias("seg_n"),
+        F.min("seg_assumed").alias("seg_assumed"),
+        F.max_by("e_after", "k").alias("seg_end"),
+        F.max("k").alias("seg_n"),
     )
-    carries = _carries(segments, alpha)
-    first_pid = segments.groupBy("host_id").agg(F.min("pid").alias("first_pid"))
-    decay = 1.0 - alpha
-    joined = scanned.join(carries, ["pid", "host_id"]).join(first_pid, "host_id")
-    correction = F.pow(F.lit(decay), F.col("k") - 1) * (F.col("carry") - F.col("seg_assumed"))
-    baseline = F.when(F.col("pid") == F.col("first_pid"), F.col("e_prev")).otherwise(
-        F.col("e_prev") + correction
-    )
-    return joined.filter(~((F.col("pid") == F.col("first_pid")) & (F.col("k") == 1))).select(
-        "host_id", "timestamp", "temp_c", baseline.alias("baseline")
+    joined = scanned.join(_carries(segments, alpha), ["pid", "host_id"])
+    correction = F.pow(F.lit(1.0 - alpha), F.col("k") - 1) * (F.col("carry") - F.col("seg_assumed"))
+    baseline = F.when(F.col("first"), F.col("e_prev")).otherwise(F.col("e_prev") + correction)
+    return joined.filter(~(F.col("first") & (F.col("k") == 1))).select(
+        "host_id", F.timestamp_micros("at_us").alias("timestamp"), "temp_c", baseline.alias("baseline")
     )
 
 
