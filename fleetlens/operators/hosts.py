@@ -6,6 +6,7 @@ sends a third of all rows is pre-aggregated in every task before any shuffle.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,3 +135,22 @@ def hourly_fleet_rollup(df: DataFrame) -> DataFrame:
         F.sum("na").cast("bigint").alias("anomaly_count"),
         F.count("host_id").cast("bigint").alias("hosts"),
     )
+
+
+def machine_name(host: pd.Series) -> pd.Series:
+    """A host id's plain spelling: compatibility forms unified, trimmed, lower-cased."""
+    return host.str.normalize("NFKC").str.strip().str.lower()
+
+
+def host_id_aliases(df: DataFrame) -> DataFrame:
+    """Host ids that are other spellings of one machine, with what each one holds.
+
+    Python sees one row per host id, never a reading.
+    """
+    shared_dir(df.sparkSession)
+    ids = df.filter(F.col("host_id").isNotNull()).groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_seen")).checkpoint()
+    named = ids.withColumn("machine", F.pandas_udf(machine_name, "string")("host_id"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("machine"))
+    return named.withColumn("spellings", spellings).filter("spellings > 1").select(
+        "machine", "host_id", region_of("host_id").alias("region"), "readings", "last_seen")

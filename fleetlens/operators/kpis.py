@@ -9,6 +9,7 @@ from fleetlens.functions.labels import one_decimal
 from fleetlens.functions.region import region_of
 from fleetlens.functions.order import newest_first_key
 from fleetlens.functions.units import watts_to_kw
+from fleetlens.operators.alerts import is_anomalous
 from fleetlens.session import shared_dir
 
 
@@ -72,3 +73,13 @@ def power_draw_by_region(df: DataFrame, silence_seconds: int = 86_400) -> DataFr
         F.max("timestamp").alias("as_of"),
         F.count_if(~present).alias("silent_hosts"),
     )
+
+
+def region_summary(df: DataFrame) -> DataFrame:
+    """Per region: rows, anomalous readings, and the mean temperature and CPU load."""
+    return df.groupBy(region_of("host_id").alias("region")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_anomalous()).alias("anomaly_count"),
+        F.avg("temp_c").alias("avg_temp_c"),
+        F.avg("cpu_load").alias("avg_cpu_load"),
+    )

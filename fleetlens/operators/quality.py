@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.payload import parse_object
 from fleetlens.functions.time import epoch_seconds, micros_between
 from fleetlens.schema import CANONICAL_COLUMNS
 
@@ -116,3 +117,35 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.groupBy("value").agg(
         F.min_by(F.struct(*[c for c in lines.columns if c != "value"]), F.col("seq")).alias("_r")
     ).select("_r.*", "value").select(*lines.columns)
+
+
+#: The keys that every live line should have, with their kind.
+LINE_FORMAT = {"host_id": "string", "timestamp": "string", "temp_c": "number", "cpu_load": "number",
+               "voltage": "number", "power_watts": "number"}
+
+
+def schema_drift(lines: DataFrame, expected: dict[str, str] | None = None) -> DataFrame:
+    """Per top-level key and kind of value: how many lines have it, since when and until when.
+
+    Lines without an expected key count for it as ``absent``. Lines that are not
+    one JSON object are left out. ``lines`` has ``seq`` and ``value``.
+    """
+    expected = expected or LINE_FORMAT
+    fields = F.variant_get(parse_object("value"), "$", "map<string,variant>")
+
+    def kind(entry: Column) -> Column:
+        t = F.coalesce(F.schema_of_variant(entry["value"]), F.lit("VOID"))
+        name = (F.when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").when(t == "VOID", "null")
+                .when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").otherwise("number"))
+        return F.struct(entry["key"].alias("key"), name.alias("kind"))
+
+    wanted = F.array(*[F.lit(k) for k in expected])
+    absent = F.transform(F.array_except(wanted, F.map_keys("fields")),
+                         lambda k: F.struct(k.alias("key"), F.lit("absent").alias("kind")))
+    seen = F.transform(F.map_entries("fields"), kind)
+    agreed = F.lit(False)
+    for k, v in expected.items():
+        agreed = agreed | ((F.col("key") == k) & (F.col("kind") == v))
+    return lines.select("seq", fields.alias("fields")).select("seq", F.inline(F.concat(seen, absent))) \
+        .groupBy("key", "kind").agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("first_seq"),
+                                    F.max("seq").alias("last_seq")).withColumn("expected", agreed)

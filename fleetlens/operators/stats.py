@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.region import with_region
-from fleetlens.functions.time import utc_date
+from fleetlens.functions.time import utc_date, utc_hour
+from fleetlens.session import shared_dir
 
 PERCENTILES = (0.5, 0.95, 0.99)
 
@@ -180,3 +181,45 @@ def hosts_hotter_than_load(df: DataFrame, threshold_c: float = 5.0) -> DataFrame
         F.count(F.lit(1)).alias("pairs"), F.avg(resid).alias("mean_residual_c"))
     return per_host.withColumn(
         "hotter", F.col("mean_residual_c") > F.lit(threshold_c))
+
+
+def temperature_limits(df: DataFrame, percent: int = 99) -> DataFrame:
+    """Per host the lowest temperature that at least ``percent`` % of its readings do not exceed.
+
+    Exact, from a (host, temperature, count) histogram; no window holds a host's readings.
+    """
+    counts = df.filter(F.col("host_id").isNotNull() & F.col("temp_c").isNotNull()) \
+        .groupBy("host_id", "temp_c").agg(F.count(F.lit(1)).alias("n"))
+    host = Window.partitionBy("host_id")
+    upto = F.sum("n").over(host.orderBy("temp_c"))
+    ranked = counts.select("host_id", "temp_c", upto.alias("upto"), F.sum("n").over(host).alias("readings"))
+    return ranked.filter(F.col("upto") * 100 >= F.col("readings") * percent).groupBy("host_id").agg(
+        F.min("temp_c").alias("limit_c"), F.first("readings").alias("readings"))
+
+
+def site_heating_hours(df: DataFrame) -> DataFrame:
+    """Per region and UTC hour, whether the site ran hotter than its hosts usually do.
+
+    A reading is expected to be at its host's mean, so which hosts happen to report
+    in an hour doesn't matter. An hour is site-wide if its mean exceeds the expected
+    one by three standard errors. Readings are reduced to host-hours first; a busy
+    host then has as many rows as hours.
+    """
+    rows = df.filter(F.col("host_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp_c").isNotNull())
+    shared_dir(df.sparkSession)
+    cells = rows.groupBy("host_id", utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("temp_c").alias("mean"), F.var_pop("temp_c").alias("var")).checkpoint()
+    usual = cells.groupBy("host_id").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("usual"))
+    cells = with_region(cells.join(usual, "host_id"))
+    # Residuals average 0 in every region, since each host's do.
+    square = F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col("usual"), F.lit(2)))
+    spread = cells.groupBy("region").agg(F.sqrt(F.sum(square) / F.sum("n")).alias("s"))
+    hours = cells.groupBy("region", "hour").agg(
+        F.sum("n").alias("readings"), F.count(F.lit(1)).alias("hosts"),
+        (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("avg_temp_c"),
+        (F.sum(F.col("n") * F.col("usual")) / F.sum("n")).alias("expected_temp_c"))
+    excess = F.col("avg_temp_c") - F.col("expected_temp_c") - 3 * F.col("s") / F.sqrt("readings")
+    # Rounding hides the last digits' noise where all readings are equal.
+    return hours.join(spread, "region").select(
+        "region", "hour", "readings", "hosts", "avg_temp_c", "expected_temp_c",
+        (F.round(excess, 9) > 0).alias("site_wide"))

@@ -94,6 +94,10 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "repeated_rows", "undecodable")])
 
 
+def live_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.schema_drift(live_lines(spark, tables_dir))
+
+
 def late_live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     dec = decode_lines(live_lines(spark, tables_dir), keep=("seq", "received_at"))
     return quality.late_lines(dec)

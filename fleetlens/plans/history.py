@@ -8,6 +8,14 @@ from fleetlens.operators import hosts, quality, sequence, smoothing, stats
 from fleetlens.plans.inputs import hot
 
 
+def host_id_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hosts.host_id_aliases(hot(spark, tables_dir))
+
+
+def site_heating_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.site_heating_hours(hot(spark, tables_dir))
+
+
 def hourly_fleet_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hosts.hourly_fleet_rollup(hot(spark, tables_dir))
 

@@ -96,11 +96,9 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
     """
     rows = df.select(*CANONICAL_COLUMNS)
     if store.is_jdbc:
-        # numPartitions caps concurrent connections by coalescing: no shuffle.
-        (rows.write.format("jdbc")
+        (rows.repartition(store.write_partitions).write.format("jdbc")
          .option("url", store.url).option("dbtable", store.table)
          .option("batchsize", str(store.batch_size))
-         .option("numPartitions", str(store.write_partitions))
          .options(**store.properties).mode("append").save())
         return
     folder = f"{store.path}/run={run_id or f'adhoc-{uuid.uuid4().hex}'}"
@@ -113,35 +111,26 @@ def _jdbc(spark: SparkSession, store: HotStore):
     return spark.read.format("jdbc").option("url", store.url).options(**store.properties)
 
 
-def _time_bounds(spark: SparkSession, store: HotStore):
-    """MIN and MAX of the table's time, computed by the database; (None, None) if
-    the table is empty or the bounds cannot be represented client-side."""
-    quoted = '"timestamp"'
-    query = f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {store.table}"
-    try:
-        row = _jdbc(spark, store).option("query", query).load().first()
-    except (ValueError, OverflowError):
-        return None, None
-    values = {k.lower(): v for k, v in row.asDict().items()}
-    return values.get("lo"), values.get("hi")
+def _minute_parts(partitions: int) -> list[str]:
+    """Conditions that deal a table's rows by the minute within the hour of their time.
+
+    The parts are even whatever range the times span. ``{fn ...}`` is JDBC's own
+    notation, which each driver translates for its database.
+    """
+    n = max(1, min(partitions, 60))
+    minute = '{fn MINUTE("timestamp")}'
+    parts = [f"{minute} >= {60 * i // n} AND {minute} < {60 * (i + 1) // n}" for i in range(n)]
+    return [f'{parts[0]} OR "timestamp" IS NULL', *parts[1:]]
 
 
 def read_hot(spark: SparkSession, store: HotStore, partitions: int = 8) -> DataFrame:
     """The hot store's canonical rows, read in parallel.
 
-    A JDBC table is read in ``partitions`` ranges of ``timestamp``; its bounds
-    come from one aggregate query run by the database. Rows with a NULL time
-    fall in the first range.
+    A JDBC table is read in ``partitions`` parts, at most 60, over as many connections.
     """
     if store.is_jdbc:
-        reader = _jdbc(spark, store).option("dbtable", store.table)
-        lo, hi = _time_bounds(spark, store)
-        if lo is not None and hi is not None and hi > lo:
-            reader = (reader.option("partitionColumn", "timestamp")
-                      .option("lowerBound", lo.isoformat(sep=" "))
-                      .option("upperBound", hi.isoformat(sep=" "))
-                      .option("numPartitions", str(partitions)))
-        return reader.load().select(*CANONICAL_COLUMNS)
+        return spark.read.jdbc(store.url, store.table, predicates=_minute_parts(partitions),
+                               properties=store.properties).select(*CANONICAL_COLUMNS)
     if not path_exists(spark, store.path):
         return spark.createDataFrame([], CANONICAL_DDL)
     return (spark.read.schema(CANONICAL_DDL).option("recursiveFileLookup", "true")

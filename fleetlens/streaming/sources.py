@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.schema import LIVE_LINES_DDL
 
+#: Landed files in one micro-batch, so that a backlog is worked off in bounded steps.
+FILES_PER_BATCH = 1000
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -16,17 +19,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_line_table(spark: SparkSession, path: str, schema: str = LIVE_LINES_DDL,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A landed table of lines (seq, received_at, value) read as a stream, file by file.
 
+    A micro-batch takes at most ``max_files_per_trigger`` files.
+
     A file stream source needs a folder or a glob, so a single file is read
     through a one-file glob; its micro-batch is then spread over the cores,
     since one file would otherwise be decoded by one task. A folder of many
     files already yields one task per file split and is left as it is.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_file(spark, path):
         lines = reader.parquet(f"{path[:-1]}[{path[-1]}]")
         return lines.repartition(spark.sparkContext.defaultParallelism)
