@@ -12,14 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import chosen_path, packing, personal_data, quality, winnowing
+from fleetlens.llm import chosen_path, packing, personal_data, quality, toxicity, winnowing
 from fleetlens.llm.common import new_dir, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that the quality classifiers reject."""
-    model = quality.fit(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return docs.filter(quality.judgement(model)["both"] >= 0.5)
+    """Drop documents that the quality classifiers reject, and toxic ones."""
+    labels = spark.read.parquet(f"{tables}/labels.parquet")
+    model, known = quality.fit(docs, labels), toxicity.learn(docs, labels)
+    return docs.filter(toxicity.toxicity(known) < toxicity.TOXIC).filter(quality.judgement(model)["both"] >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -147,6 +147,11 @@ def _calibrate(table: DataFrame, model: Model) -> None:
         model.lines[view] = (float(line[0]), float(line[1] - line[0] * mean))
 
 
+def agreed(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, label``: 0 or 1 for each document whose labels don't contradict each other."""
+    return labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).alias("most")).filter("label = most").drop("most")
+
+
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = 2, sure: float = 3.0) -> Model:
     """Learn from all documents and the ``labels(doc_id, label)``, 1 for good and 0 for bad.
 
@@ -154,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int
     A document with contradictory labels counts as unlabelled. Without labels of
     both kinds the model knows nothing and gives every document one half.
     """
-    given = labels.filter(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"), F.max(label).alias("most")).filter("label = most").drop("most")
+    given = agreed(labels, label)
     model = Model()
     if given.select("label").distinct().count() < 2:
         return model

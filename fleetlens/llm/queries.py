@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import archive, caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, wavelet, winnowing
+from fleetlens.llm import archive, caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, toxicity, wavelet, winnowing
 from fleetlens.llm.spans import written
 
 
@@ -83,8 +83,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is of good quality, by its content, its page and both."""
-    docs = _table(spark, folder, "documents")
-    model = quality.fit(docs, _table(spark, folder, "labels"))
-    scored = docs.select("doc_id", quality.judgement(model).alias("is"))
-    return scored.select("doc_id", F.col("is.content").alias("content_quality"), F.col("is.page").alias("page_quality"), F.col("is.both").alias("quality"), (F.col("is.both") >= 0.5).alias("accepted"))
+    """How likely each document is of good quality, by its content, its page and both, and how surely it is toxic.
+
+    Accepted are good documents that are not toxic.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model, known = quality.fit(docs, labels), toxicity.learn(docs, labels)
+    scored = docs.select("doc_id", quality.judgement(model).alias("is"), toxicity.toxicity(known).alias("toxicity"))
+    accepted = (F.col("is.both") >= 0.5) & (F.col("toxicity") < toxicity.TOXIC)
+    return scored.select("doc_id", F.col("is.content").alias("content_quality"), F.col("is.page").alias("page_quality"), F.col("is.both").alias("quality"), accepted.alias("accepted"), "toxicity")

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm import caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, wavelet, winnowing
+import corpus_pipeline
+from fleetlens.llm import caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, toxicity, wavelet, winnowing
 from fleetlens.llm.spans import written
 from fleetlens.llm.tokens import WordEncoder
 
@@ -200,6 +201,24 @@ def test_quality_is_learned_for_held_out_documents(spark, data_root):
     assert {r.p for r in unknown.collect()} == {0.5}
 
 
+def test_toxic_words_are_learned_for_held_out_documents(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    docs, labels = spark.read.parquet(f"{d}/documents.parquet"), spark.read.parquet(f"{d}/labels.parquet")
+    train = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
+    known = toxicity.learn(docs, labels.filter(train))
+    out = docs.join(labels.filter(~train), "doc_id").select("toxic", (toxicity.toxicity(known) >= toxicity.TOXIC).alias("caught"), F.lower("text").rlike("idiot|moron|scum").alias("plain"))
+    assert out.filter("plain").count() > 50 and out.filter("plain and not caught").isEmpty()
+    assert out.filter("caught and toxic = 1").count() >= 0.8 * out.filter("toxic = 1").count()
+    assert out.filter("caught and toxic = 0").count() <= 0.005 * out.filter("toxic = 0").count()
+    assert toxicity.learn(docs, labels.filter("toxic = 0")) == {}
+
+
+def test_the_pipeline_drops_toxic_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    kept = corpus_pipeline.keep_good(spark, docs, sf001)
+    assert kept.filter(F.lower("text").rlike("idiot|moron|scum")).isEmpty() and kept.count() > 0.7 * docs.count()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
