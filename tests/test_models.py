@@ -16,17 +16,23 @@ def d(data_root):
     return tables_in(data_root, "odd")
 
 
-def test_clusters_cover_every_profiled_host_once(spark, d):
+def test_clusters_cover_every_host_once(spark, d):
     out = insights.host_clustering(spark, d)
     rows = out.collect()
     hosts = [r.host_id for r in rows]
     assert len(hosts) == len(set(hosts)) > 0
     assert {r.cluster for r in rows} <= set(range(4))
     assert all(r.distance >= 0 for r in rows)
-    profiled = (hot(spark, d).filter("host_id is not null").groupBy("host_id")
-                .agg(F.stddev_pop("temp_c").alias("s"), F.stddev_pop("cpu_load").alias("c"))
-                .dropna().count())
-    assert len(hosts) == profiled
+    assert len(hosts) == hot(spark, d).filter("host_id is not null").select("host_id").distinct().count()
+
+
+def test_hosts_without_a_gauge_are_clustered_by_the_other(spark):
+    rows = [(h, t + i, c and c + i) for h, t, c in (("a", 20.0, 10.0), ("b", 21.0, 11.0), ("c", 80.0, 90.0), ("d", 81.0, None), ("e", None, None)) for i in (0, 1) if t]
+    df = spark.createDataFrame([*rows, ("e", None, None)], "host_id string, temp_c double, cpu_load double")
+    out = {r.host_id: r for r in models.host_clusters(df, k=2).collect()}
+    assert {h: r.gauges for h, r in out.items()} == {"a": ["temp_c", "cpu_load"], "b": ["temp_c", "cpu_load"], "c": ["temp_c", "cpu_load"], "d": ["temp_c"], "e": []}
+    assert out["a"].cluster == out["b"].cluster != out["c"].cluster == out["d"].cluster
+    assert out["d"].mean_cpu_load is None and all(r.distance >= 0 for r in out.values())
 
 
 def test_scores_cover_every_hosted_reading(spark, d):
