@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import chosen_path, packing, personal_data, quality, toxicity, winnowing
-from fleetlens.llm.common import new_dir, stored
+from fleetlens.llm.common import new_dir, stored, text_key
+
+
+def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join documents with ``found(doc_id, text_key)``: ids may be null, or repeated with other texts."""
+    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_doc"]) & (text_key(docs["text"]) == found["_key"]), how)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -24,15 +30,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = chosen_path.near_duplicates(docs)
-    return docs.join(groups.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, and one row of each exact repeat."""
+    rows = chosen_path.near_duplicates(docs).groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = stored(rows, new_dir(spark, "groups"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = rows.filter("group is not null").groupBy("group").agg(F.min(place).alias("first"))
+    stays = F.col("first").isNull() | place.eqNullSafe(F.col("first"))
+    rows = rows.join(first, "group", "left").withColumn("stays", stays)
+    once = _matched(docs, rows.filter("not stays or n > 1"), "left_anti")
+    repeated = _matched(docs, rows.filter("stays and n > 1"), "left_semi").withColumn("_key", text_key(F.col("text")))
+    return once.union(repeated.dropDuplicates(["doc_id", "_key"]).drop("_key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
     found = winnowing.contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _matched(docs, found.filter("n_hit > 0"), "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

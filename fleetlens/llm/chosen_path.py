@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import new_dir, rows, stored
+from fleetlens.llm.common import new_dir, rows, stored, text_key
 from fleetlens.llm.components import components
 from fleetlens.llm.rooms import in_rooms, large_rooms, links, matrix, small_pairs, spread
 
@@ -73,19 +73,19 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, id, tokens`` for every document; ``id`` is the same for equal sets, null for empty ones."""
+    """``doc_id, text_key, n_shingles, id, tokens`` for every document; ``id`` is the same for equal sets, null for empty ones."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
             out = []
-            for doc_id, text in rows([batch], "doc_id", "text"):
+            for doc_id, key, text in rows([batch], "doc_id", "text_key", "text"):
                 found = shingler.shingles(text)
-                out.append((doc_id, len(found), set_key(found), signature(found).tobytes()) if len(found) else (doc_id, 0, None, None))
-            columns = list(zip(*out, strict=True)) or [()] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["doc_id", "n_shingles", "id", "tokens"])
+                out.append((doc_id, key, len(found), set_key(found), signature(found).tobytes()) if len(found) else (doc_id, key, 0, None, None))
+            columns = list(zip(*out, strict=True)) or [()] * 5
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["doc_id", "text_key", "n_shingles", "id", "tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, id long, tokens binary")
+    return docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text").mapInArrow(run, "doc_id long, text_key long, n_shingles long, id long, tokens binary")
 
 
 def _branch(node: Column) -> Column:
@@ -164,7 +164,7 @@ def _linked(table: pa.Table, starts: np.ndarray, percent: int) -> pa.RecordBatch
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """``id, part, size, shingles`` of one document for each wanted ``doc_id, id, part``."""
+    """``id, part, size, shingles`` of one document for each wanted ``doc_id, text_key, id, part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
@@ -172,12 +172,13 @@ def full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             out = []
             for text, key, part in rows([batch], "text", "id", "part"):
                 found = shingler.shingles(text)
-                if len(found) and set_key(found) == key:  # a repeated doc_id may stand for other texts too
+                if len(found) and set_key(found) == key:
                     out.append((key, part, len(found), found.tobytes()))
             columns = list(zip(*out, strict=True)) or [()] * 4
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=["id", "part", "size", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("_doc"), text_key(F.col("text")).alias("_key"), "text")
+    texts = texts.join(wanted, F.col("_doc").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key")))
     return texts.select("text", "id", "part").mapInArrow(run, "id long, part long, size long, shingles binary")
 
 
@@ -213,29 +214,31 @@ def confirm(sets: DataFrame, percent: int, room_shingles: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: int = 12, node_size: int = 1024, depth: int = 5, room_shingles: int = 2_000_000) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``doc_id, text``.
+    """``doc_id, text_key, n_shingles, component_id, kept, group`` for every row of ``doc_id, text``.
 
     Words are what white space parts, A-Z count as a-z. Documents are linked if
     100 * common >= ``percent`` * all of their shingles of ``width`` words; a
     shorter text is one shingle, one without words has none and no links.
     ``component_id`` is the smallest ``doc_id`` reachable by links, and ``kept``
-    marks it. Rows that repeat a ``doc_id`` are separate documents.
+    marks it. Rows that repeat a ``doc_id`` are separate documents:
+    ``text_key`` tells them apart, and ``group`` is the same for linked documents
+    alone, null without words.
     """
     spark = docs.sparkSession
     signed = stored(signatures(docs, width), new_dir(spark, "signatures"))
-    classes = signed.filter("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"))
-    classes = stored(classes, new_dir(spark, "classes"))
+    classes = signed.filter("id is not null").groupBy("id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("of"), F.first("tokens").alias("tokens"))
+    classes = stored(classes.select("id", "of.doc_id", "of.text_key", "tokens"), new_dir(spark, "classes"))
     nodes = small_nodes(classes, trees, node_size, depth).join(classes.select("id", "tokens"), "id")
     # Four standard deviations of the estimate below the least similarity.
     p = percent / 100
     least = p - 4 * (p * (1 - p) / TOKENS) ** 0.5
     candidates = components(in_rooms(nodes, ["node"], lambda table, starts: _alike(table, starts, least), "a long, b long"))
-    wanted = classes.select("doc_id", "id").join(candidates.withColumnRenamed("component_id", "part"), "id")
+    wanted = classes.select("doc_id", "text_key", "id").join(candidates.withColumnRenamed("component_id", "part"), "id")
     sets = stored(full_sets(docs, wanted, width), new_dir(spark, "sets"))
     found = components(confirm(sets, percent, room_shingles)).withColumnRenamed("component_id", "group")
     grouped = classes.select("id", "doc_id").join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
     least_id = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    known = grouped.join(least_id, "group").select("id", "component_id")
-    out = signed.select("doc_id", "n_shingles", "id").join(known, "id", "left")
+    known = grouped.join(least_id, "group").select("id", "component_id", "group")
+    out = signed.select("doc_id", "text_key", "n_shingles", "id").join(known, "id", "left")
     component = F.coalesce("component_id", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    return out.select("doc_id", "text_key", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"), "group")

@@ -8,7 +8,8 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.session import shared_dir
 
@@ -24,6 +25,11 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def text_key(text: Column) -> Column:
+    """Tells rows apart that repeat an id; a null text is an empty one."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def write_file(uri: str, parts: Iterable[bytes]) -> None:
     """Write one file completely or not at all, so that a repeated task may replace it."""
     fs, path = FileSystem.from_uri(uri)

@@ -58,7 +58,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their shingles of four words."""
-    return chosen_path.near_duplicates(_table(spark, folder, "documents"), width=4, percent=80)
+    return chosen_path.near_duplicates(_table(spark, folder, "documents"), width=4, percent=80).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import new_dir, open_file, rows, write_file
+from fleetlens.llm.common import new_dir, open_file, rows, text_key, write_file
 
 #: Letters, digits and everything beyond ASCII are parts of words; A-Z count as a-z.
 WORDS = bytes((c + 32 if 65 <= c <= 90 else c) if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -155,29 +155,29 @@ def _spans(hit: np.ndarray) -> list[dict[str, int]]:
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: int = 5, file_words: int = 1_000_000) -> DataFrame:
     """For each document its words, the spans of words that benchmark items share, and those items.
 
-    One row per row of ``docs``. A null or empty text has no words, and an item
+    One row per row of ``docs``; ``text_key`` tells rows apart that repeat a ``doc_id``. A null or empty text has no words, and an item
     without an id or without words matches nothing. ``spans`` counts words from
     0, end exclusive; ``item_ids`` is sorted as strings.
     """
     files = index_files(benchmark.filter("item_id is not null"), window, k, file_words)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("item_ids", pa.list_(pa.string()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("item_ids", pa.list_(pa.string()))])
 
     def search(part: Iterable[tuple]) -> pa.RecordBatch:
-        texts = [(d, found := words(t), np.zeros(len(found), bool), set()) for d, t in part]
+        texts = [(d, key, found := words(t), np.zeros(len(found), bool), set()) for d, key, t in part]
         for uri in files:
             index = _load(uri)
-            for _, found, hit, items in texts:
+            for _, _, found, hit, items in texts:
                 items |= index.find(found, hit)
-        return pa.RecordBatch.from_pylist([{"doc_id": d, "n_words": len(f), "n_hit": int(h.sum()), "spans": _spans(h), "item_ids": sorted(i)} for d, f, h, i in texts], schema)
+        return pa.RecordBatch.from_pylist([{"doc_id": d, "text_key": key, "n_words": len(f), "n_hit": int(h.sum()), "spans": _spans(h), "item_ids": sorted(i)} for d, key, f, h, i in texts], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, size = [], 0
-        for doc_id, text in rows(batches, "doc_id", "text"):
-            part.append((doc_id, text))
+        for doc_id, key, text in rows(batches, "doc_id", "text_key", "text"):
+            part.append((doc_id, key, text))
             size += len(text or "")
             if size > 4 << 20:
                 yield search(part)
                 part, size = [], 0
         yield search(part)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_words long, n_hit long, spans array<struct<start:int,end:int>>, item_ids array<string>")
+    return docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"), "text").mapInArrow(run, "doc_id long, text_key long, n_words long, n_hit long, spans array<struct<start:int,end:int>>, item_ids array<string>")

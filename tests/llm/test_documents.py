@@ -219,6 +219,18 @@ def test_the_pipeline_drops_toxic_documents(spark, sf001):
     assert kept.filter(F.lower("text").rlike("idiot|moron|scum")).isEmpty() and kept.count() > 0.7 * docs.count()
 
 
+def test_the_pipeline_judges_rows_with_repeated_and_missing_ids_by_their_text(spark, scratch):
+    a, b, c, leak = prose(21, 60), prose(22, 60), prose(23, 60), prose(24, 30)
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c), (None, b + " end"), (None, leak), (4, leak + " x"), (4, prose(25, 60)), (5, None), (5, None)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], DOCS)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = lambda out: sorted(((r.doc_id, r.text) for r in out.collect()), key=str)
+    unique = corpus_pipeline.drop_near_duplicates(spark, df, scratch)
+    left = [(1, a), (2, b), (3, c), (4, prose(25, 60)), (5, None)]
+    assert texts(unique) == sorted([*left, (4, leak + " x")], key=str) and unique.columns == df.columns
+    assert texts(corpus_pipeline.drop_contaminated(spark, df, scratch)) == sorted([r for r in rows if leak not in (r[1] or "")], key=str)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
