@@ -69,11 +69,11 @@ class Index:
     def __init__(self, window: int, k: int):
         self.window, self.k, self.size = window, k, 0
         self.numbers: dict[bytes, int] = {}
-        self.windows: dict[bytes, set[str]] = defaultdict(set)
+        self.windows: dict[bytes, set[str | None]] = defaultdict(set)
         self.prints: set[int] = set()
         self.short: dict[int, set[int]] = defaultdict(set)
 
-    def add(self, item: str, text: str | None) -> None:
+    def add(self, item: str | None, text: str | None) -> None:
         ids = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words(text)], np.uint32)
         if not len(ids):
             return
@@ -92,11 +92,11 @@ class Index:
         self.sorted = {self.window: np.array(sorted(self.prints), np.uint64)} | {n: np.array(sorted(h), np.uint64) for n, h in self.short.items()}
         return self
 
-    def find(self, found: list[bytes], hit: np.ndarray) -> set[str]:
+    def find(self, found: list[bytes], hit: np.ndarray) -> set[str | None]:
         """Mark the words of each occurring window in ``hit`` and return the items that have them."""
         get = self.numbers.get
         ids = np.fromiter((get(w, 0) for w in found), np.uint32, len(found))
-        items: set[str] = set()
+        items: set[str | None] = set()
         for length, known in self.sorted.items():
             if length > len(ids) or not len(known):
                 continue
@@ -156,10 +156,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: in
     """For each document its words, the spans of words that benchmark items share, and those items.
 
     One row per row of ``docs``; ``text_key`` tells rows apart that repeat a ``doc_id``. A null or empty text has no words, and an item
-    without an id or without words matches nothing. ``spans`` counts words from
-    0, end exclusive; ``item_ids`` is sorted as strings.
+    without words matches nothing. ``spans`` counts words from 0, end exclusive;
+    ``item_ids`` is sorted as strings and leaves out missing ids.
     """
-    files = index_files(benchmark.filter("item_id is not null"), window, k, file_words)
+    files = index_files(benchmark, window, k, file_words)
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), ("item_ids", pa.list_(pa.string()))])
 
     def search(part: Iterable[tuple]) -> pa.RecordBatch:
@@ -168,7 +168,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, k: in
             index = _load(uri)
             for _, _, found, hit, items in texts:
                 items |= index.find(found, hit)
-        return pa.RecordBatch.from_pylist([{"doc_id": d, "text_key": key, "n_words": len(f), "n_hit": int(h.sum()), "spans": _spans(h), "item_ids": sorted(i)} for d, key, f, h, i in texts], schema)
+        return pa.RecordBatch.from_pylist([{"doc_id": d, "text_key": key, "n_words": len(f), "n_hit": int(h.sum()), "spans": _spans(h), "item_ids": sorted(i - {None})} for d, key, f, h, i in texts], schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, size = [], 0

@@ -171,13 +171,13 @@ def test_contamination_matches_brute_force(spark):
         for r in winnowing.contamination(df, benchmark, file_words=file_words).collect():
             w, hit, found = words(texts[r.doc_id]), set(), set()
             for item, text in items:
-                x = words(text) if item is not None else []
+                x = words(text)
                 n = min(10, len(x))
                 for k in range(len(x) - n + 1 if n else 0):
                     for at in range(len(w) - n + 1):
                         if w[at : at + n] == x[k : k + n]:
                             hit |= set(range(at, at + n))
-                            found.add(str(item))
+                            found |= {str(item)} if item is not None else set()
             assert (r.n_words, r.n_hit, r.item_ids) == (len(w), len(hit), sorted(found))
 
 
