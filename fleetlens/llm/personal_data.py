@@ -112,9 +112,9 @@ def find(docs: DataFrame, rounds: int = 3, support: int = 8, confidence: float =
     # Without the punctuation around them.
     lead, core = F.length(F.regexp_extract("text", r"^[^\p{L}\p{N}+@]*", 0)), F.regexp_extract("text", r"^[^\p{L}\p{N}+@]*(.*?)[^\p{L}\p{N}]*$", 1)
     new = mentions.join(learned, "text").select("doc_id", "text_key", F.struct("kind", (F.col("start") + lead).alias("start"), (F.col("start") + lead + F.length(core)).alias("end"), core.alias("text")).alias("span"))
-    new = new.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("more"))
+    new = new.groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set("span").alias("more"))
     free = F.filter(F.coalesce("more", F.array().cast(SPAN)), lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    both = scanned.select("doc_id", "text_key", "base").join(new, ["doc_id", "text_key"], "left")
+    both = scanned.select("doc_id", "text_key", "base").join(new, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key")), "left")
     return both.select("doc_id", "text_key", "base", ordered(F.concat("base", free), KINDS).alias("spans"))
 
 

@@ -92,14 +92,14 @@ def test_packing_leaves_no_gap_and_no_token_out(spark, docs):
 def test_known_identifiers_and_those_in_learned_contexts(spark):
     """All identifiers are made up."""
     texts = [f"please call me at +1 (200) 555-{1000 + i} now" for i in range(30)] + ["please call me at ext.5512 now", "mail a.b@c.example or 10.0.0.300 10.0.0.3", None, "4111 1111 1111 1111 then 4111 1111 1111 1112", "1" * 50_000, "x" * 50_000 + "@"]
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    df = spark.createDataFrame([*enumerate(texts), (None, "please call me at ext.7734 now")], "doc_id long, text string")
     out = {r.doc_id: (r.base, r.spans) for r in personal_data.find(df).select("doc_id", written(F.col("base")).alias("base"), written(F.col("spans")).alias("spans")).collect()}
     assert out[0] == ("phone:18:35",) * 2
-    assert out[30] == ("", "phone:18:26")
+    assert out[30] == out[None] == ("", "phone:18:26")
     assert out[31] == ("email:5:18,ip:33:41",) * 2
     assert out[33] == ("card:0:19",) * 2 and out[32] == out[34] == out[35] == ("", "")
     masked = {r.doc_id: r.text for r in personal_data.mask(df).collect()}
-    assert masked[0] == "please call me at [phone] now" and masked[30] == "please call me at [phone] now" and masked[32] is None
+    assert masked[0] == masked[None] == "please call me at [phone] now" and masked[30] == "please call me at [phone] now" and masked[32] is None
 
 
 def test_a_ledger_scans_each_content_once(spark):
