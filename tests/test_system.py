@@ -12,6 +12,7 @@ from fleetlens.operators.decode import decode_lines
 from fleetlens.operators.snapshot import latest
 from fleetlens.plans import history, insights, jobs, streams, system
 from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL
+from fleetlens.session import job_dir
 from fleetlens.sources.stores import HotStore, derby_store, read_hot, write_hot
 from fleetlens.streaming.sources import read_lines
 from tests.rows import utc
@@ -119,3 +120,13 @@ def test_risk_ranks_hosts_that_overheat_next_day_first(spark, data_root):
     assert len(hot) >= 10 and len(cool) >= 10 and all(0 <= r.risk <= 1 for r in rows)
     won = sum((h > c) + (h == c) / 2 for h in hot for c in cool)
     assert won / (len(hot) * len(cool)) >= 0.7
+
+
+def test_coming_risks_know_hosts_that_came_after_the_cutoff(spark, data_root, scratch):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/hot_metrics.parquet")
+    at = lambda host, time: rows.limit(1).withColumns({"host_id": F.lit(host), "timestamp": F.lit(time).cast(rows.schema["timestamp"].dataType)})
+    # Hosts made up for the test; the second one's clock is wrong.
+    rows.union(at("came-later", "2025-07-10 12:00:00")).union(at("from-the-future", "2999-01-01 00:00:00")).write.parquet(f"{scratch}/hot_metrics.parquet")
+    insights.overheat_risk_next_day(spark, scratch)
+    coming = spark.read.parquet(job_dir(spark, "overheat_risk_next_day", "*", "coming"))
+    assert {r.host_id for r in coming.filter("host_id in ('came-later', 'from-the-future')").collect()} == {"came-later"}
