@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import archive, caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, toxicity, wavelet, winnowing
+from fleetlens.llm import archive, caps, chosen_path, mixing, packing, personal_data, prefix_trie, quality, secret_scan, sharding, structure_repair, toxicity, wavelet, winnowing
+from fleetlens.llm.common import rows
 from fleetlens.llm.spans import written
 
 
@@ -92,3 +97,56 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", quality.judgement(model).alias("is"), toxicity.toxicity(known).alias("toxicity"))
     accepted = (F.col("is.both") >= 0.5) & (F.col("toxicity") < toxicity.TOXIC)
     return scored.select("doc_id", F.col("is.content").alias("content_quality"), F.col("is.page").alias("page_quality"), F.col("is.both").alias("quality"), accepted.alias("accepted"), "toxicity")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document.
+
+    Sources weigh 5, 2 and 1 in turn, and none is used more than twice.
+    """
+    mixed = mixing.mix(_table(spark, folder, "documents"), lambda names: dict(zip(names, cycle((5, 2, 1)))), share=1.5, most=2.0)
+    key = ["source", "at"]
+    taken = mixed.pieces.groupBy(*(F.col(c).alias(f"_{c}") for c in key)).agg(F.sum("length").alias("taken"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("at") == F.col("_at")) & (F.col("size") > 0)
+    return mixed.documents.join(taken, same, "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def _digests(df: DataFrame, key: str, key_type: str, separator: bytes, value: str) -> DataFrame:
+    """``key, sha256`` of each key's joined values; a key's rows must follow each other in one partition."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, total, out = None, None, []
+        for at, text in rows(batches, key, value):
+            if total is None or at != now:
+                if total is not None:
+                    out.append((now, total.hexdigest()))
+                if len(out) >= 10_000:
+                    yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=[key, "sha256"])
+                    out = []
+                now, total = at, sha256(text.encode())
+            else:
+                total.update(separator)
+                total.update(text.encode())
+        if total is not None:
+            out.append((now, total.hexdigest()))
+            yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=[key, "sha256"])
+
+    return df.select(key, value).mapInArrow(run, f"{key} {key_type}, sha256 string")
+
+
+EMPTY = sha256(b"").hexdigest()
+
+
+def shared_first_turns(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every start that conversations share: who shares it, where it branches and what storing it once saves."""
+    nodes, ends = prefix_trie.trie(turns, conversations)
+    ends = ends.repartition("node").sortWithinPartitions("node", "conv_id").withColumn("ids", F.array_join("ends", ","))
+    return nodes.join(_digests(ends, "node", "binary", b",", "ids"), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), F.coalesce("sha256", F.lit(EMPTY)).alias("ends_sha256"))
+
+
+def structure_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend it, and a checksum of the mended turns."""
+    audits = structure_repair.audit(turns, conversations)
+    mended = structure_repair.repaired(turns, audits).withColumn("line", F.concat("role", F.lit(":"), "text"))
+    return audits.join(_digests(mended, "conv_id", "long", b"\n", "line"), "conv_id", "left").select(*audits.columns, F.coalesce("sha256", F.lit(EMPTY)).alias("repaired_sha256"))
