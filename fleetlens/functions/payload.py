@@ -22,11 +22,13 @@ def parse_object(text: Column | str) -> Column:
     """The payload as a VARIANT object, or NULL for text that isn't exactly one JSON object.
 
     The parser ignores what follows a complete value, so the text is parsed as
-    the first element of a list whose second and last element marks the end.
+    the first element of a list whose second and last element marks the end. The
+    mark is the text's own hash, which the text can't hold.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    mark = F.xxhash64(_col(text)).cast("string")
+    v = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')))
     value = F.variant_get(v, "$[0]", "variant")
-    alone = (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull()
+    alone = (F.try_variant_get(v, "$[1]", "string") == mark) & F.variant_get(v, "$[2]", "variant").isNull()
     return F.when(alone & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 

@@ -14,6 +14,8 @@ LINES = [
     (7, '<html><body>503 Service Unavailable</body></html>'),
     (8, '{}'),
     (9, '[1, 2]'),
+    (10, '{"host_id": "x"},"end"] junk'),
+    (11, '{"host_id": "x"}] junk'),
 ]
 
 
