@@ -110,33 +110,49 @@ def host_daily_health(df: DataFrame) -> DataFrame:
     )
 
 
-def hourly_fleet_rollup(df: DataFrame) -> DataFrame:
-    """Per UTC hour and region: volume, gauges, anomalies and distinct active hosts.
-
-    Distinct hosts are counted in a second aggregation over (hour, region,
-    host) partials, so no distinct-expansion of the raw rows is needed.
-    """
+def hourly_host_cells(df: DataFrame) -> DataFrame:
+    """Readings reduced to one row per UTC hour and host; such rows can be added up further."""
     rows = with_region(df.filter(F.col("timestamp").isNotNull())).withColumn(
         "hour", utc_hour("timestamp")
     )
-    per_host = rows.groupBy("hour", "region", "host_id").agg(
+    return rows.groupBy("hour", "region", "host_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("temp_c").alias("st"), F.count("temp_c").alias("nt"), F.max("temp_c").alias("mt"),
         F.sum("cpu_load").alias("sc"), F.count("cpu_load").alias("nc"),
         F.max("cpu_load").alias("mc"),
         F.count_if(is_anomalous()).alias("na"),
     )
+
+
+def rollup_of_cells(cells: DataFrame) -> DataFrame:
+    """Per hour and region: volume, gauges, anomalies and hosts; a host may have several cells."""
+    per_host = cells.groupBy("hour", "region", "host_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "st", "nt", "sc", "nc", "na")],
+        *[F.max(c).alias(c) for c in ("mt", "mc")])
+    return _rollup(per_host)
+
+
+def _rollup(per_host: DataFrame) -> DataFrame:
     return per_host.groupBy("hour", "region").agg(
         F.sum("n").cast("bigint").alias("readings"),
-        (F.sum("st") / F.sum("nt")).alias("avg_temp_c"),
+        F.try_divide(F.sum("st"), F.sum("nt")).alias("avg_temp_c"),
         F.max("mt").alias("max_temp_c"),
-        (F.sum("sc") / F.sum("nc")).alias("avg_cpu_load"),
+        F.try_divide(F.sum("sc"), F.sum("nc")).alias("avg_cpu_load"),
         F.max("mc").alias("max_cpu_load"),
         F.sum("na").cast("bigint").alias("anomaly_count"),
         F.count("host_id").cast("bigint").alias("hosts"),
     )
 
 
+def hourly_fleet_rollup(df: DataFrame) -> DataFrame:
+    """Per UTC hour and region: volume, gauges, anomalies and distinct active hosts.
+
+    Distinct hosts are counted in a second aggregation over (hour, region,
+    host) partials, so no distinct-expansion of the raw rows is needed.
+    """
+    return _rollup(hourly_host_cells(df))
+
+
 def machine_name(host: pd.Series) -> pd.Series:
     """A host id's plain spelling: compatibility forms unified, trimmed, lower-cased."""
     return host.str.normalize("NFKC").str.strip().str.lower()

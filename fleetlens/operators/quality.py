@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.payload import parse_object
 from fleetlens.functions.time import epoch_seconds, micros_between
 from fleetlens.schema import CANONICAL_COLUMNS
+from fleetlens.session import shared_dir
 
 # Physically possible ranges (inclusive) of each gauge, and of event time in
 # microseconds since the epoch: [2000-01-01, 2100-01-01) UTC.
@@ -99,17 +100,21 @@ def late_lines(decoded: DataFrame, allowed_seconds: int = 60) -> DataFrame:
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Lines whose exact text was already delivered under a smaller seq.
 
-    The first seq per text is a mergeable aggregate; joining it back on the
-    text is a shuffle join that adaptive execution splits if one text (an
-    error page, say) repeats very often.
+    Texts are compared by their hashes. Only hashes that occur again are stored and
+    joined back, which adaptive execution splits if one text (an error page, say)
+    repeats very often; the texts themselves are only fetched for the result.
     """
-    nonempty = lines.filter(F.col("value") != "").select("seq", "value")
-    first = nonempty.groupBy("value").agg(F.min("seq").alias("first_seq"))
-    return (
-        nonempty.join(first, "value")
-        .filter(F.col("seq") > F.col("first_seq"))
-        .select("seq", "first_seq", "value")
-    )
+    shared_dir(lines.sparkSession)
+    nonempty = lines.filter(F.col("value") != "")
+    keys = nonempty.select("seq", text_hash("value").alias("key"))
+    first = keys.groupBy("key").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n").checkpoint()
+    again = keys.join(first, "key").filter(F.col("seq") > F.col("first_seq")).select("seq", "first_seq").checkpoint()
+    return nonempty.select("seq", "value").join(again, "seq").select("seq", "first_seq", "value")
+
+
+def text_hash(text: str) -> Column:
+    """The SHA-256 of a text, as 32 bytes."""
+    return F.unhex(F.sha2(F.col(text), 256))
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:

@@ -223,3 +223,34 @@ def site_heating_hours(df: DataFrame) -> DataFrame:
     return hours.join(spread, "region").select(
         "region", "hour", "readings", "hosts", "avg_temp_c", "expected_temp_c",
         (F.round(excess, 9) > 0).alias("site_wide"))
+
+
+def temperature_shifts(df: DataFrame, least_readings: int = 20) -> DataFrame:
+    """Per host the day that best parts its temperatures in two levels, and whether they differ for good.
+
+    That is the day with the least squared error of all readings from the mean of
+    their own side, of which either has ``least_readings``. The levels differ if
+    their means are more than four standard errors apart. Readings are reduced to
+    host-days first, so a busy host has as many rows as days.
+    """
+    rows = df.filter(F.col("host_id").isNotNull() & F.col("timestamp").isNotNull() & F.col("temp_c").isNotNull())
+    days = rows.groupBy("host_id", utc_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("temp_c").alias("total"), F.var_pop("temp_c").alias("var"))
+    host, earlier = Window.partitionBy("host_id"), Window.partitionBy("host_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = days.select(
+        "host_id", "day", F.sum("n").over(earlier).alias("n1"), F.sum("total").over(earlier).alias("total1"),
+        F.sum("n").over(host).alias("n"), F.sum("total").over(host).alias("total"),
+        F.sum(F.col("n") * F.col("var")).over(host).alias("within"),
+        F.sum(F.col("total") * F.col("total") / F.col("n")).over(host).alias("squares"))
+    split = sums.filter((F.col("n1") >= least_readings) & (F.col("n") - F.col("n1") >= least_readings)).withColumns({
+        "n2": F.col("n") - F.col("n1"), "m1": F.col("total1") / F.col("n1"), "m2": (F.col("total") - F.col("total1")) / (F.col("n") - F.col("n1"))})
+    # Rounding hides the last digits' noise where sides are equal.
+    between = F.round(F.col("n1") * F.col("n2") / F.col("n") * F.pow(F.col("m1") - F.col("m2"), F.lit(2)), 9)
+    best = split.withColumn("between", between).groupBy("host_id").agg(
+        F.min_by(F.struct("day", "n", "n1", "n2", "m1", "m2", "between", "within", "squares", "total"), F.struct(-F.col("between"), F.col("day"))).alias("b")).select("host_id", "b.*")
+    error = F.greatest(F.round(F.col("within") + F.col("squares") - F.col("total") * F.col("total") / F.col("n") - F.col("between"), 6), F.lit(0.0))
+    limit = 4 * F.sqrt(error / F.col("n")) * F.sqrt(1 / F.col("n1") + 1 / F.col("n2"))
+    return best.select(
+        "host_id", F.col("day").alias("shift_date"), F.col("n1").alias("readings_before"), F.col("n2").alias("readings_after"),
+        F.col("m1").alias("mean_before_c"), F.col("m2").alias("mean_after_c"),
+        (F.round(F.abs(F.col("m1") - F.col("m2")) - limit, 9) > 0).alias("shifted"))

@@ -84,7 +84,7 @@ def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("temp_c").isNull()).alias("null_temp"),
         F.count_if(F.col("not_json")).alias("undecodable"),
     )
-    distinct = lines.select("value").distinct().select(F.count(F.lit(1))).scalar()
+    distinct = lines.select(quality.text_hash("value")).distinct().select(F.count(F.lit(1))).scalar()
     parts.append(counts.select(F.lit("live").alias("feed"), "rows", "null_host", "null_time",
                                "null_temp", (F.col("rows") - distinct).alias("repeated_rows"),
                                "undecodable"))

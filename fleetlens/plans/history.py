@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.operators import hosts, quality, sequence, smoothing, stats
+from fleetlens.functions.time import utc_date
+from fleetlens.operators import hosts, power, quality, sequence, sketches, smoothing, stats
 from fleetlens.plans.inputs import hot
+from fleetlens.session import job_dir, new_run_id
 
 
 def host_id_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +93,18 @@ def sigma_clipped_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hosts_hotter_than_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.hosts_hotter_than_load(hot(spark, tables_dir))
+
+
+def host_temperature_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.temperature_shifts(hot(spark, tables_dir))
+
+
+def peak_power_draw_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return power.peak_power_draw_daily(hot(spark, tables_dir))
+
+
+def weekly_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, hosts and temperature percentiles per week and region, from stored hourly summaries."""
+    path = job_dir(spark, "hourly_sketches", new_run_id())
+    sketches.hourly_sketches(hot(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return sketches.period_statistics(spark.read.parquet(path), F.trunc(utc_date("hour"), "week")).withColumnRenamed("period", "week")

@@ -3,7 +3,8 @@
 Hot store: append-only canonical rows, either a Parquet folder or a JDBC
 table. The file store writes each (run, batch) into its own folder with
 overwrite, so retrying a batch replaces its own output instead of adding to
-it. A JDBC store appends in parallel batches and is at-least-once.
+it. A JDBC store appends in parallel batches: those of a stream count once (see
+``database``), others at least once.
 
 Archive: JSON lines under ``<root>/<kind>_run_<run_id>/``, Spark's format,
 NULL fields omitted, times as ISO-8601 instants with microseconds. Always
@@ -14,12 +15,14 @@ still exists.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL, GAUGE_COLUMNS
+from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL
+from fleetlens.sources import database
 
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -37,8 +40,6 @@ class HotStore:
     properties: dict[str, str] = field(default_factory=dict)
     write_partitions: int = 8
     batch_size: int = 10_000
-    # How the database sorts a string column, e.g. a cast when strings are stored as CLOB.
-    string_sort: str = '"{c}"'
 
     @property
     def is_jdbc(self) -> bool:
@@ -53,8 +54,6 @@ def derby_store(name: str | None = None) -> HotStore:
         table="SERVER_METRICS",
         properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
                     "pushDownPredicate": "false"},
-        # Strings land as CLOB, which Derby cannot sort; its VARCHAR sorts by code point.
-        string_sort='CAST("{c}" AS VARCHAR(32672))',
     )
 
 
@@ -91,15 +90,16 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
               batch_id: int | None = None) -> None:
     """Appends canonical rows to the hot store, creating it if absent.
 
-    A file store replaces what the same run and batch wrote before, so a retry
-    counts once; without a run id every call adds rows of its own.
+    A file store replaces what the same run and batch wrote before, and a database
+    table leaves out a batch that it holds already, so a retry counts once. Without
+    a run id every call adds rows of its own.
     """
     rows = df.select(*CANONICAL_COLUMNS)
     if store.is_jdbc:
-        (rows.repartition(store.write_partitions).write.format("jdbc")
-         .option("url", store.url).option("dbtable", store.table)
-         .option("batchsize", str(store.batch_size))
-         .options(**store.properties).mode("append").save())
+        if run_id is not None and batch_id is not None:
+            database.append_once(rows, store, run_id, batch_id)
+        else:
+            database.write(rows, store, store.table, "append")
         return
     folder = f"{store.path}/run={run_id or f'adhoc-{uuid.uuid4().hex}'}"
     if batch_id is not None:
@@ -107,10 +107,6 @@ def write_hot(df: DataFrame, store: HotStore, run_id: str | None = None,
     rows.write.mode("overwrite").parquet(folder)
 
 
-def _jdbc(spark: SparkSession, store: HotStore):
-    return spark.read.format("jdbc").option("url", store.url).options(**store.properties)
-
-
 def _minute_parts(partitions: int) -> list[str]:
     """Conditions that deal a table's rows by the minute within the hour of their time.
 
@@ -123,33 +119,23 @@ def _minute_parts(partitions: int) -> list[str]:
     return [f'{parts[0]} OR "timestamp" IS NULL', *parts[1:]]
 
 
-def read_hot(spark: SparkSession, store: HotStore, partitions: int = 8) -> DataFrame:
-    """The hot store's canonical rows, read in parallel.
+def read_hot(spark: SparkSession, store: HotStore, partitions: int = 8, more: Sequence[str] = ()) -> DataFrame:
+    """The hot store's canonical rows, read in parallel; a database's with ``more`` columns before them.
 
     A JDBC table is read in ``partitions`` parts, at most 60, over as many connections.
     """
     if store.is_jdbc:
         return spark.read.jdbc(store.url, store.table, predicates=_minute_parts(partitions),
-                               properties=store.properties).select(*CANONICAL_COLUMNS)
+                               properties=store.properties).select(*more, *CANONICAL_COLUMNS)
     if not path_exists(spark, store.path):
         return spark.createDataFrame([], CANONICAL_DDL)
     return (spark.read.schema(CANONICAL_DDL).option("recursiveFileLookup", "true")
             .parquet(store.path).select(*CANONICAL_COLUMNS))
 
 
-def latest_from_jdbc(spark: SparkSession, store: HotStore, n: int = 2000) -> DataFrame:
-    """The newest ``n`` rows of a JDBC hot store, sorted and cut by the database.
-
-    The newest-first order (time descending, then host and gauges ascending,
-    NULLs last) and the row limit run in the database through the ``query``
-    option, so only ``n`` rows travel to Spark. Databases compare strings by
-    their own collation; for the code-point order use a binary collation.
-    """
-    cols = ", ".join(f'"{c}"' for c in CANONICAL_COLUMNS)
-    keys = [store.string_sort.format(c="host_id")] + [f'"{c}"' for c in GAUGE_COLUMNS]
-    order = ", ".join(['"timestamp" DESC NULLS LAST'] + [f"{k} ASC NULLS LAST" for k in keys])
-    query = f"SELECT {cols} FROM {store.table} ORDER BY {order} FETCH FIRST {int(n)} ROWS ONLY"
-    return _jdbc(spark, store).option("query", query).load().select(*CANONICAL_COLUMNS)
+def newest_rows(spark: SparkSession, store: HotStore, n: int) -> DataFrame:
+    """Rows of the store that include its newest ``n``; a database picks them itself."""
+    return database.newest_rows(spark, store, n) if store.is_jdbc else read_hot(spark, store)
 
 
 def read_dated(spark: SparkSession, path: str, start: str | None = None,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.conform import canonical
 from fleetlens.operators.decode import decode_lines
+from fleetlens.operators.quality import text_hash
 from fleetlens.operators.snapshot import SNAPSHOT_ROWS, latest
 from fleetlens.schema import CANONICAL_DDL
 from fleetlens.sources.stores import prune_versions, read_version, write_version
@@ -98,8 +99,8 @@ def current_state_sink(root: str, keep: int = 2) -> Callable[[DataFrame, int], N
 def first_delivery_state(lines: DataFrame) -> DataFrame:
     """A streaming aggregate keyed by the SHA-256 of each line's text.
 
-    The state store keeps, per text, its first delivery (smallest seq) and the
-    times of the first and the latest micro-batch that carried it;
+    The state store keeps, per text, its smallest seq and the times of the first
+    and the latest micro-batch that carried it, but not the text itself;
     ``current_timestamp()`` is constant within a micro-batch and kept in the
     offset log, so a retried batch sees the same value (batches are assumed
     to start at distinct milliseconds). Run in update mode,
@@ -107,25 +108,31 @@ def first_delivery_state(lines: DataFrame) -> DataFrame:
     batch are first deliveries. The state grows with distinct texts, not
     lines, and each batch touches only its own keys.
     """
-    stamped = lines.select("seq", "received_at", "value",
-                           F.current_timestamp().alias("batch_time"))
-    return stamped.groupBy(F.sha2(F.col("value"), 256).alias("value_sha")).agg(
-        F.min_by(F.struct("seq", "received_at", "value"), F.col("seq")).alias("first"),
+    stamped = lines.select("seq", text_hash("value").alias("key"), F.current_timestamp().alias("batch_time"))
+    return stamped.groupBy("key").agg(
+        F.min("seq").alias("seq"),
         F.min("batch_time").alias("first_batch"),
         F.max("batch_time").alias("last_batch"),
     )
 
 
-def dedup_sink(root: str) -> Callable[[DataFrame, int], None]:
-    """Writes the first deliveries found in each micro-batch of ``first_delivery_state``
-    to the batch's own folder, replaced on retry.
+def dedup_sink(root: str, landed: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Stores the first deliveries found in each micro-batch of ``first_delivery_state``
+    under ``<root>/kept``, in the batch's own folder, replaced on retry.
 
-    Batches must arrive in seq order, as the stream delivers them: a copy
-    arriving after its text was kept is dropped, however late it comes.
+    Their texts come from the ``landed`` lines, of which only the batch's range of
+    ``seq`` is read. Batches must arrive in seq order, as the stream delivers them: a
+    copy arriving after its text was kept is dropped, however late it comes.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(F.col("first_batch") == F.col("last_batch"))
-         .select("first.seq", "first.received_at", "first.value")
-         .write.mode("overwrite").parquet(f"{root}/batch={batch_id}"))
+        spark = batch.sparkSession
+        path = f"{root}/first/batch={batch_id}"
+        batch.filter(F.col("first_batch") == F.col("last_batch")).select("seq").write.mode("overwrite").parquet(path)
+        first = spark.read.schema("seq bigint").parquet(path)
+        low, high = first.agg(F.min("seq"), F.max("seq")).first()
+        if low is None:
+            return
+        (landed.filter(F.col("seq").between(low, high)).join(first, "seq", "left_semi")
+         .write.mode("overwrite").parquet(f"{root}/kept/batch={batch_id}"))
 
     return run

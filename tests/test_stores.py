@@ -143,15 +143,16 @@ def test_batch_load_counts_rows_and_rerun_replaces_its_run(spark, scratch):
 
 def test_latest_pushed_into_the_database(spark):
     from fleetlens.operators.snapshot import latest
-    from fleetlens.sources.stores import latest_from_jdbc
+    from fleetlens.sources.stores import newest_rows
 
     rows = ODD[:2] + ODD[3:] + [(f"h{i}", utc(2025, 6, 1, i), float(i), None, None, None)
                                 for i in range(12)]
     store = derby_store()
     write_hot(canonical_df(spark, rows), store)
-    for n in (1, 5, 40):
-        got = [tuple(r) for r in latest_from_jdbc(spark, store, n).collect()]
-        assert got == [tuple(r) for r in latest(canonical_df(spark, rows), n).collect()]
+    for n, most in ((1, 1), (5, 5), (len(rows), len(rows))):
+        picked = newest_rows(spark, store, n)
+        assert picked.count() <= most
+        assert [tuple(r) for r in latest(picked, n).collect()] == [tuple(r) for r in latest(canonical_df(spark, rows), n).collect()]
 
 
 def test_date_range_reads_of_the_dated_rewrite(spark, data_root):

@@ -102,7 +102,7 @@ def test_current_state_keeps_newest_per_host(spark, scratch):
 def test_dedup_keeps_first_delivery(spark, scratch):
     lines = land(spark, f"{scratch}/in", made_up_lines())
     src = state.first_delivery_state(read_line_table(spark, f"{scratch}/in", max_files_per_trigger=1))
-    (src.writeStream.outputMode("update").foreachBatch(state.dedup_sink(f"{scratch}/kept"))
+    (src.writeStream.outputMode("update").foreachBatch(state.dedup_sink(scratch, lines))
      .option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start()
      .awaitTermination())
     kept = spark.read.parquet(f"{scratch}/kept")
