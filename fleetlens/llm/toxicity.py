@@ -1,10 +1,11 @@
 """Toxic documents, by the words that give them away.
 
 A few words make a document toxic whatever the rest of it is like, so frequencies
-over the whole text hide them. Here the labelled documents tell which words occur
-almost only in toxic ones. Each document's words are first counted in a fixed
-number of buckets. Only words of the buckets that lean towards toxic documents
-are then counted one by one, so neither texts nor vocabularies are shuffled.
+over the whole text hide them. Here labelled documents tell which words occur
+almost only in toxic ones. At most as many labels are used as ``quality.LABELS``
+says, so neither texts nor vocabularies of all documents are shuffled.
+
+Null and empty texts have no words and aren't toxic. Whole texts are read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.quality import agreed
 
-BUCKETS = 1 << 16
+#: Words that the model may hold, the surest first.
+WORDS = 5000
 #: From here on a document counts as toxic: one word that is nearly always right, or two that mostly are.
 TOXIC = 0.7
 
@@ -23,10 +25,6 @@ def _words(text: Column) -> Column:
     return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+")
 
 
-def _bucket(word: Column) -> Column:
-    return (F.pmod(F.xxhash64(word), F.lit(BUCKETS)) - BUCKETS // 2).cast("short")
-
-
 def _least_share(z: float = 2.5) -> Column:
     """The lower end of Wilson's interval for the share of ``toxic`` among ``n``."""
     share, n = F.col("toxic") / F.col("n"), F.col("n")
@@ -40,22 +38,12 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict[str,
     with contradictory labels counts as unlabelled, and copies of a text count once.
     Without toxic examples no word is known.
     """
-    given = agreed(labels, label)
-    usual = given.agg(F.avg("label")).first()[0]
-    if not usual:
-        return {}
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    seen = docs.select(doc_id, F.array_distinct(F.transform(_words(F.col("text")), _bucket)).alias("buckets"))
-    counts = seen.join(given, "doc_id").select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    # A bucket also holds other words, so it may lean less than the word sought.
-    leaning = [r.bucket for r in counts.filter(_least_share() > min(2 * usual, 0.5)).select("bucket").collect()]
-    if not leaning:
-        return {}
-    some = F.filter(_words(F.col("text")), lambda w: (w != "") & _bucket(w).isin(leaning))
-    some = docs.select(doc_id, F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(some)).alias("word"))
-    texts = some.join(given, "doc_id").groupBy("word", "text_key").agg(F.avg("label").alias("label"))
-    sure = texts.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).select("word", _least_share().alias("share"))
-    return {r.word: r.share for r in sure.filter("share >= 0.5").collect()}
+    given = F.broadcast(agreed(labels, label))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(given, "doc_id")
+    words = texts.select("label", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).filter("word != ''")
+    once = words.groupBy("word", "text_key").agg(F.avg("label").alias("label"))
+    sure = once.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).select("word", _least_share().alias("share"))
+    return {r.word: r.share for r in sure.filter("share >= 0.5").orderBy(F.desc("share"), "word").limit(WORDS).collect()}
 
 
 def toxicity(known: dict[str, float]) -> Column:
