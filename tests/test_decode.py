@@ -30,7 +30,7 @@ def test_decode_keeps_one_row_per_line(spark):
     assert (out[2].host_id, out[2].temp_c, out[2].power_watts) == ("DE-HPC-150", 95.0, 650.5)
     assert out[3].host_id == "IND-SRV-1" and out[3].timestamp is None and out[3].temp_c == 60.0
     assert out[4].host_id is None and out[4].timestamp is None and not out[4].not_json
-    for seq in (5, 6, 7, 9):
+    for seq in (5, 6, 7, 9, 10, 11):
         row = out[seq]
         assert row.not_json
         assert all(getattr(row, c) is None for c in
