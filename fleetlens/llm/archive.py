@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm import warc
-from fleetlens.llm.common import new_dir
+from fleetlens.llm.common import new_dir, stored
 
 URN = "urn:page:"
 
@@ -18,7 +18,8 @@ def as_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
     id is the response; smaller payloads are always responses. A null page has an
     empty payload. If the smallest id itself is repeated, all its rows are
     responses. Only digests are grouped; payloads travel once, to meet the
-    digests that occur again.
+    digests that occur again. Those are stored, so that Spark can split a page that
+    is repeated very often.
     """
     payload = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     payload = payload.withColumn("digest", F.sha2("payload", 256))
@@ -27,6 +28,7 @@ def as_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         .groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
         .filter("copies > 1").drop("copies")
     )
+    first = stored(first, new_dir(pages.sparkSession, "repeated-pages"))
     again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     return payload.join(first, "digest", "left").select(
         F.when(again, "revisit").otherwise("response").alias("record_type"),

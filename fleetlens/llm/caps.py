@@ -100,7 +100,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, shared: float = 30.
     members = found.join(sizes, "group").join(classes.select("id", F.size("v").alias("dim")), "id")
     near = _meet(members, classes, "group", lambda v, table, starts: _count(v, table, starts, cosine), "id long, n long").groupBy("id").agg(F.sum("n").alias("near"))
     known = classes.select("id", "least", "copies").join(near, "id", "left").join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    least = known.groupBy("group").agg(F.min("least").alias("component_id"))
+    least = stored(known.groupBy("group").agg(F.min("least").alias("component_id")), new_dir(vectors.sparkSession, "least-ids"))
     known = known.join(least, "group").select("id", (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("n_links"), "component_id")
     out = ids.select("vec_id", "id").join(known, "id", "left")
     component = F.coalesce("component_id", "vec_id")

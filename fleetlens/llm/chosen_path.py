@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, trees: i
     sets = stored(full_sets(docs, wanted, width), new_dir(spark, "sets"))
     found = components(confirm(sets, percent, room_shingles)).withColumnRenamed("component_id", "group")
     grouped = classes.select("id", "doc_id").join(found, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    least_id = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    least_id = stored(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")), new_dir(spark, "least-ids"))
     known = grouped.join(least_id, "group").select("id", "component_id", "group")
     out = signed.select("doc_id", "text_key", "n_shingles", "id").join(known, "id", "left")
     component = F.coalesce("component_id", "doc_id")

@@ -28,11 +28,11 @@ ENCODED = "doc_id long, part int, before long, doc_tokens long, ids binary"
 PIECES = "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, end_id: int, plain: bool = False) -> DataFrame:
     """Each document's ids with the end id, and how many ids its partition holds before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, end, before, words = TaskContext.get().partitionId(), end_id.to_bytes(4, "little"), 0, encoder(tokenizer)
+        part, end, before, words = TaskContext.get().partitionId(), end_id.to_bytes(4, "little"), 0, encoder(tokenizer, plain)
         out: list[tuple] = []
         size = 0
         for doc_id, text in rows(batches, "doc_id", "text"):
@@ -57,14 +57,15 @@ def _batch(out: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, plain: bool = False) -> DataFrame:
     """One row per piece of a document: where it lies in which sequence, and its ids.
 
     ``sequence_id`` and ``offset`` name the place, ``start`` counts the document's
     ids before the piece, ``ids`` holds little-endian unsigned 32-bit ids. Every
-    sequence but the last is full.
+    sequence but the last is full. With ``plain``, special tokens' strings in a text
+    are ordinary text.
     """
-    encoded = stored(encode(docs, tokenizer, end_id), new_dir(docs.sparkSession, "packing"))
+    encoded = stored(encode(docs, tokenizer, end_id, plain), new_dir(docs.sparkSession, "packing"))
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))

@@ -19,7 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import new_dir, stored
+from fleetlens.llm.common import new_dir, stored, text_key
+from fleetlens.llm.secret_scan import RULES as SECRETS
+from fleetlens.llm.secret_scan import with_secrets
 from fleetlens.llm.spans import SPAN, located, masked, matches, ordered
 
 KINDS = ("email", "ip", "card", "phone")
@@ -118,16 +120,23 @@ def find(docs: DataFrame, rounds: int = 3, support: int = 8, confidence: float =
     return both.select("doc_id", "text_key", "base", ordered(F.concat("base", free), KINDS).alias("spans"))
 
 
-def mask(docs: DataFrame) -> DataFrame:
+def mask(docs: DataFrame, secrets: bool = False) -> DataFrame:
     """The same rows with every identifier in ``text`` replaced by its kind, such as ``[email]``.
 
-    A column ``n_chars`` follows the new text. Other columns stay as they are.
+    With ``secrets``, passwords and keys are replaced too. A column ``n_chars``
+    follows the new text. Other columns stay as they are, whatever their names.
     """
-    found = find(docs).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans")).distinct()
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_key"))
-    text = masked(docs["text"], F.coalesce("_spans", F.array().cast(SPAN)))
-    out = docs.join(found, same, "left").withColumn("text", text)
+    found = stored(find(docs).filter(F.size("spans") > 0).select("doc_id", "text_key", "spans").distinct(), new_dir(docs.sparkSession, "spans"))
+    whole = docs.select(F.struct("*").alias("row")).select("row", F.col("row.doc_id").cast("long").alias("id"), text_key(F.col("row.text")).alias("key"))
+    joined = whole.join(found, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    joined = joined.select("row", F.col("row.text").alias("text"), F.coalesce("spans", F.array().cast(SPAN)).alias("spans"))
+    kinds = KINDS
+    if secrets:
+        joined = with_secrets(joined, "text", "secrets").withColumn("spans", F.concat("spans", F.coalesce("secrets", F.array().cast(SPAN))))
+        kinds = (*KINDS, *(r.kind for r in SECRETS))
+    text = F.when(F.size("spans") > 0, masked(F.col("text"), ordered(F.col("spans"), kinds))).otherwise(F.col("text"))
+    joined = joined.withColumn("text", text)
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = F.col("_spans").isNotNull()
-        out = out.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))

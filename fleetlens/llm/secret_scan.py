@@ -42,6 +42,13 @@ RULES = (
 )
 
 
+def with_secrets(df: DataFrame, text: str, name: str, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Add all spans that the rules find in a column of texts, whatever has been scanned before."""
+    found = df.withColumns({f"{name}_{r.kind}": matches(F.col(text), r.pattern) for r in rules})
+    spans = [F.filter(located(r.kind, F.col(text), F.col(f"{name}_{r.kind}"), r.pattern), r.holds) for r in rules]
+    return found.withColumn(name, F.concat(*spans)).drop(*(f"{name}_{r.kind}" for r in rules))
+
+
 class Ledger:
     """``scans`` (content, rule, version) and ``findings`` (the same with spans) in one folder.
 

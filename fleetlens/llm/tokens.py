@@ -29,14 +29,17 @@ class WordEncoder(dict):
     Pre-tokenizers never join characters across a single space or line break
     between two visible characters, nor letters with the marks behind them, so
     words and marks are looked up one by one. A text with other white space
-    beside a space is encoded whole. Special tokens' strings are ordinary text.
+    beside a space is encoded whole, and so is one that holds a special token's
+    string. Such a string becomes the token's id, as the tokenizer has it; with
+    ``plain`` it is ordinary text, so that no text can pose as the end of another.
     The cache starts anew when full, which bounds memory.
     """
 
-    def __init__(self, path: str, max_words: int = 900_000):
+    def __init__(self, path: str, max_words: int = 900_000, plain: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain
+        self.special = () if plain else tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.max_words = max_words
         self.marks: dict[str, bytes] = {}
         self.line_starts: dict[str, bytes] = {}
@@ -103,6 +106,8 @@ class WordEncoder(dict):
         """The ids of a text; a null or empty text has none."""
         if not text:
             return b""
+        if any(s in text for s in self.special):
+            return self._whole(text)
         first, *words = text.split(" ")
         try:
             if not first or first[-1].isspace():
@@ -113,7 +118,7 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, plain: bool = False) -> WordEncoder:
     """This worker's encoder for a tokenizer file, kept between tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    return WordEncoder(path, plain=plain)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetlens.llm import caps, chosen_path, packing, personal_data, quality, secret_scan, sharding, toxicity, wavelet, winnowing
@@ -36,18 +37,20 @@ def tokenizer(name: str) -> str:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_encode_as_whole_texts_do(name):
-    encoder = WordEncoder(tokenizer(name), max_words=5)
+    encoder, whole = WordEncoder(tokenizer(name), max_words=5), Tokenizer.from_file(tokenizer(name))
     for text in ["a b", " a  b ", "a\n b", "don't, it's 5pm...", "ΑΣ. x́ ́y", "<|endoftext|> a", "a  b!?", prose(3, 60)]:
         assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_lines_marks_and_odd_letters_encode_as_whole_texts_do(name):
-    encoder, draw = WordEncoder(tokenizer(name), max_words=50), random.Random(5)
+    encoder, draw = WordEncoder(tokenizer(name), max_words=50, plain=True), random.Random(5)
+    whole = Tokenizer.from_file(tokenizer(name))
+    whole.encode_special_tokens = True
     parts = [*"aZéßñİŉǆſª'_.,;-*#&/()<|>09 \n\r\t", " ", "\n", "u\u0301", "'s", "\u3000", "中", "가", "!\n", "<|endoftext|>"]
     for _ in range(3000):  # texts made up for the test
         text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
-        assert encoder.encode(text) == np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
+        assert encoder.encode(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
 def test_a_shard_answers_as_its_ids_do():
@@ -190,15 +193,30 @@ def test_few_records_move_when_shards_are_added(spark):
     assert all(r.n == r.d == r.m + 1 for r in slots)
 
 
-def test_quality_is_learned_for_held_out_documents(spark, data_root):
-    d = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("known", [2, 20])
+def test_quality_is_learned_for_held_out_documents(spark, data_root, known):
+    """With half of the labels and with a twentieth, co-training must not cost accuracy."""
+    d = f"{data_root}/sf0.1"
     docs, labels = spark.read.parquet(f"{d}/documents.parquet"), spark.read.parquet(f"{d}/labels.parquet")
-    train = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
-    model = quality.fit(docs, labels.filter(train))
-    out = docs.join(labels.filter(~train), "doc_id").select("quality", (quality.judgement(model)["both"] >= 0.5).alias("good"))
-    assert out.filter("good = (quality = 1)").count() >= 0.93 * out.count()
-    unknown = docs.limit(5).select(quality.judgement(quality.fit(docs, labels.limit(0)))["both"].alias("p"))
-    assert {r.p for r in unknown.collect()} == {0.5}
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(known))
+    held = docs.join(labels.filter(part == 1), "doc_id")
+
+    def right(rounds: int) -> float:
+        model = quality.fit(docs, labels.filter(part == 0), rounds=rounds)
+        return held.select(F.avg(((quality.judgement(model)["both"] >= 0.5) == (F.col("quality") == 1)).cast("int"))).first()[0]
+
+    alone, together = right(0), right(2)
+    assert together >= alone and together >= (0.98 if known == 2 else 0.93)
+
+
+def test_quality_without_labels_text_or_rows(spark):
+    rows = [(1, None, None, None, 1.0), (2, "", "en", "s", 1.0), (3, "Long. " * 400_000, "en", "s", 1.0), (None, "A b.", None, "s", 1.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, content double")
+    labels = lambda *pairs: spark.createDataFrame(pairs, "doc_id long, quality int")
+    judged = lambda model, df: [r.p for r in df.select(quality.judgement(model)["both"].alias("p")).collect()]
+    assert judged(quality.fit(docs, labels()), docs) == [0.5] * 4
+    assert all(0 <= p <= 1 for p in judged(quality.fit(docs, labels((1, 0), (2, 1), (3, 1), (3, 0), (None, 1))), docs))
+    assert judged(quality.fit(docs.limit(0), labels((1, 0), (2, 1))), docs.limit(0)) == []
 
 
 def test_toxic_words_are_learned_for_held_out_documents(spark, data_root):
