@@ -18,8 +18,10 @@ from fleetlens.llm.common import new_dir, stored, text_key
 
 def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Join documents with ``found(doc_id, text_key)``: ids may be null, or repeated with other texts."""
-    found = found.select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_doc"]) & (text_key(docs["text"]) == found["_key"]), how)
+    found = found.select("doc_id", "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").cast("long").eqNullSafe(F.col("doc_id")) & (text_key(F.col("row.text")) == F.col("text_key"))
+    return rows.join(found, same, how).select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -34,12 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     rows = chosen_path.near_duplicates(docs).groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("n"))
     rows = stored(rows, new_dir(spark, "groups"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    first = rows.filter("group is not null").groupBy("group").agg(F.min(place).alias("first"))
+    first = stored(rows.filter("group is not null").groupBy("group").agg(F.min(place).alias("first")), new_dir(spark, "first-of-group"))
     stays = F.col("first").isNull() | place.eqNullSafe(F.col("first"))
     rows = rows.join(first, "group", "left").withColumn("stays", stays)
     once = _matched(docs, rows.filter("not stays or n > 1"), "left_anti")
-    repeated = _matched(docs, rows.filter("stays and n > 1"), "left_semi").withColumn("_key", text_key(F.col("text")))
-    return once.union(repeated.dropDuplicates(["doc_id", "_key"]).drop("_key"))
+    repeated = _matched(docs, rows.filter("stays and n > 1"), "left_semi").select(F.struct("*").alias("row"))
+    repeated = repeated.select("row", "row.doc_id", text_key(F.col("row.text")).alias("text_key")).dropDuplicates(["doc_id", "text_key"])
+    return once.union(repeated.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,8 +52,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
-    return personal_data.mask(docs)
+    """Replace personal data and secrets by the name of their kind."""
+    return personal_data.mask(docs, secrets=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
