@@ -107,7 +107,7 @@ def small_nodes(classes: DataFrame, trees: int, node_size: int, depth: int) -> D
     level = classes.select("id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(trees)).cast("array<long>")).alias("node"))
     for step in range(1, depth + 1):
         members = stored(level.select("id", _branch(F.col("node")).alias("node")), f"{folder}/{step}")
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
+        sizes = stored(members.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1"), f"{folder}/{step}-sizes")
         sized = stored(members.join(sizes, "node"), f"{folder}/{step}-shared")
         found.append(sized.filter(F.col("size") <= node_size).select("node", "id"))
         large = sized.filter(F.col("size") > node_size)
