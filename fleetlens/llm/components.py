@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     each node hands its larger neighbours to its smallest one, then its smaller
     neighbours too. Paths shrink by about half each time, so a few rounds do.
     Both steps are an aggregate and a join on single ids; each round's links are
-    stored and never leave the executors. So is what is joined to them, since Spark
+    stored and never leave the executors. So are the smallest neighbours, since Spark
     splits an id with very many links only then. Ids without links are absent.
     """
     folder, step = new_dir(links.sparkSession, "components"), 0
@@ -25,7 +25,7 @@ def components(links: DataFrame) -> DataFrame:
         both = current.union(current.select("b", "a"))
         lowest = stored(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), f"{folder}/{step}-lowest")
         large = stored(both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), f"{folder}/{step}-large")
-        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low")), f"{folder}/{step}-large-lowest")
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").filter("b != low").select("b", "low")
         current = stored(small.union(lowest).toDF("a", "b").distinct(), f"{folder}/{step}")
     roots = current.select("b", "b").distinct()
