@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators import quality, stats
+from fleetlens.operators import quality, sequence, stats
 from fleetlens.operators.conform import canonical, unify
 from fleetlens.operators.decode import decode_lines
 from fleetlens.plans.inputs import (
@@ -15,6 +15,7 @@ from fleetlens.plans.inputs import (
     conformed_feed,
     decoded_live,
     history,
+    hot,
     live_lines,
     raw_feed,
 )
@@ -109,3 +110,8 @@ def redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def heavy_hitter_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.heavy_hitters(decoded_live(spark, tables_dir))
+
+
+def live_changes_since_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dec = decode_lines(live_lines(spark, tables_dir), keep=("seq",))
+    return sequence.changes_since_history(dec, hot(spark, tables_dir))

@@ -129,3 +129,19 @@ def test_ewma_spikes_match_sequential_recurrence(spark, parts):
     assert [g[:3] for g in got] == [e[:3] for e in exp]
     for g, e in zip(got, exp):
         assert g[3] == pytest.approx(e[3], abs=1e-9)
+
+
+def test_last_point_before_each_row(spark):
+    # Made up: a busy host over many hours, equal times, and rows before any point.
+    draw = random.Random(5)
+    time = lambda: utc(2025, 1, 1 + draw.randrange(3), draw.randrange(24), draw.randrange(0, 60, 20))
+    points = sorted({(h, time()) for h in "aaab" for _ in range(60)})
+    rows = [(i, draw.choice(["a", "a", "b", "c", None]), draw.choice([time(), time(), None])) for i in range(300)]
+    live = spark.createDataFrame(rows, "seq long, host_id string, timestamp timestamp")
+    history = spark.createDataFrame([(h, t, float(i)) for i, (h, t) in enumerate(points)], "host_id string, timestamp timestamp, v double")
+    got = {r.seq: r.v for r in sequence.with_last_before(live, history).select("seq", "last.v").collect()}
+    expect = {}
+    for seq, host, at in rows:
+        if host is not None and at is not None:
+            expect[seq] = max((float(i) for i, (h, t) in enumerate(points) if h == host and t < at), default=None)
+    assert got == expect
