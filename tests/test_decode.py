@@ -83,3 +83,12 @@ def test_text_after_an_object_makes_the_line_undecodable(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     found = df.filter(parse_object("value").isNotNull()).select("i").collect()
     assert sorted(r.i for r in found) == [0, 1]
+
+
+def test_only_objects_count_whatever_blanks_precede_them(spark):
+    from fleetlens.functions.payload import parse_object
+
+    lines = ['\r\n\t {"a":1}\n', "{}", '"{"', "null", "7", ' [{"a":1}]', ' {"a":1}', '\f{"a":1}', "{"]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    found = df.filter(parse_object("value").isNotNull()).select("i").collect()
+    assert sorted(r.i for r in found) == [0, 1]

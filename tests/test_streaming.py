@@ -1,14 +1,17 @@
 """Streams over small landed files must end where a batch over the same lines ends."""
 
+import uuid
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from fleetlens.operators.decode import decode_lines
 from fleetlens.operators.snapshot import latest
+from fleetlens.plans.streams import stream_restart_recovery
+from fleetlens.session import job_dir
 from fleetlens.streaming.ingest import ingest_result, run_ingest
 from fleetlens.schema import CANONICAL_COLUMNS, CANONICAL_DDL, LIVE_LINES_DDL
-from fleetlens.sources.stores import HotStore, read_hot, read_version
+from fleetlens.sources.stores import HotStore, list_children, read_hot, read_version
 from fleetlens.streaming import state
 from fleetlens.streaming.recovery import recovery_drill
 from fleetlens.streaming.sinks import start
@@ -68,6 +71,16 @@ def test_restart_after_sink_failures_archives_each_line_once(spark, scratch):
     assert read_hot(spark, HotStore(path=f"{scratch}/job/hot_store")).count() == lines.count()
 
 
+def test_restart_takes_several_files_in_a_batch(spark, scratch):
+    lines = land(spark, f"{scratch}/in", made_up_lines(), files=8)
+    run_id = f"several-{uuid.uuid4().hex}"
+    got = stream_restart_recovery(spark, f"{scratch}/in", run_id, files_per_batch=2)
+    cols = ("seq",) + CANONICAL_COLUMNS
+    assert rows_of(got, cols) == rows_of(decode_lines(lines), cols)
+    batches = list_children(spark, job_dir(spark, "stream_restart_recovery", "archive", f"stream_run_{run_id}"))
+    assert sorted(b for b in batches if b.startswith("batch=")) == [f"batch={i}" for i in range(4)]
+
+
 def test_stream_snapshot_equals_batch_latest(spark, scratch):
     lines = land(spark, f"{scratch}/in", made_up_lines())
     seed = spark.createDataFrame(
